@@ -77,6 +77,13 @@ FROM ({_cheapest_sql(source)})
 
 
 PROJECT_FARE_CALENDAR_SQL = _calendar_sql("SELECT * FROM itineraries")
+
+# The fare calendar a stream converges to: the lowest valid fare per route and day.
+FARE_CALENDAR_UPSERT_SQL = """
+SELECT startingAirport AS start_airport, destinationAirport AS dest_airport,
+  CAST(min(CASE WHEN isnan(totalFare) THEN NULL ELSE totalFare END) AS VARCHAR) AS price, flightDate AS date
+FROM itineraries GROUP BY startingAirport, destinationAirport, flightDate
+"""
 FARE_CALENDAR_LOAD_SQL = _calendar_sql(_routes_between_sql(100))
 CHEAPEST_FARES_TOP10_SQL = _calendar_sql(_routes_between_sql(10))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import features
 from fareflow.plans import inputs
 from fareflow.schemas import PREFERENCE_FIELDS
+from fareflow.operators.lineage import checkpoint
 
 _TICKET_COLS = (
     "flight_date, starting_airport, destination_airport, travel_duration, is_non_stop, total_fare, "
@@ -85,7 +86,7 @@ def stringify_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training vocabulary, checkpointed: later lookups read it, not its lineage."""
     prefs, records = inputs.user_preference(spark, data_dir), inputs.user_flight_records(spark, data_dir)
-    return features.training_vocabulary(prefs, records).checkpoint()
+    return checkpoint(features.training_vocabulary(prefs, records))
 
 
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
