@@ -9,6 +9,7 @@ one fixed partitioning, also when a task is retried on another executor.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +28,18 @@ def number_rows(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpoint(
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
+    # Range partitioning samples its input before the shuffle; keeping the input for the
+    # duration means the sample and the shuffle read it once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = checkpoint(
+            kept.repartitionByRange(n, *order_by)
+            .sortWithinPartitions(*order_by)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_mono", F.monotonically_increasing_id())
+        )
+    finally:
+        kept.unpersist()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
