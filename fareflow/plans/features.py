@@ -34,7 +34,7 @@ FROM user_flight_records
 """
 
 
-def _category_sql(tower: str, fields: list[tuple[str, str]], source: str) -> str:
+def _category_sql(tower: str, fields: list[tuple[str, str]], source: str, keys: str = "") -> str:
     parts = []
     for pos, (name, kind) in enumerate(fields):
         if kind == "date":
@@ -47,7 +47,8 @@ def _category_sql(tower: str, fields: list[tuple[str, str]], source: str) -> str
         else:
             value, num = f"coalesce({name}, 'None')", "NULL::DOUBLE"
         parts.append(
-            f"SELECT '{tower}' AS tower, '{name}' AS field, {pos} AS pos, {value} AS value, {num} AS num FROM {source}"
+            f"SELECT {keys}'{tower}' AS tower, '{name}' AS field, {pos} AS pos, {value} AS value, {num} AS num "
+            f"FROM {source}"
         )
     return "\nUNION ALL\n".join(parts)
 
@@ -74,6 +75,84 @@ FROM cats
 
 FEATURE_VOCABULARY_SQL = VOCABULARY_SQL
 
+# DuckDB: one row per candidate ticket of each distinct request, cast to flown-ticket types.
+_INT_TEXT = "regexp_full_match(trim({x}), '[+-]?[0-9]+')"
+CANDIDATES_SQL = f"""
+SELECT request_id, user_id, pos::INTEGER AS pos,
+  CASE WHEN regexp_full_match(t.departureDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST(t.departureDate AS DATE) END AS flight_date,
+  t.startAirport AS starting_airport, t.destAirport AS destination_airport, t.travelDuration AS travel_duration,
+  CASE t.notStop WHEN 1 THEN true WHEN 0 THEN false END AS is_non_stop, t.totalFare AS total_fare,
+  CASE WHEN {_INT_TEXT.format(x="t.segmentDepartureTime")} THEN TRY_CAST(t.segmentDepartureTime AS BIGINT) END
+    AS segments_departure_time_epoch,
+  CASE WHEN {_INT_TEXT.format(x="t.segmentArrivalTime")} THEN TRY_CAST(t.segmentArrivalTime AS BIGINT) END
+    AS segments_arrival_time_epoch,
+  t.segmentAircraftType AS segments_aircraft_description,
+  CASE WHEN {_INT_TEXT.format(x="t.segmentDistance")} THEN TRY_CAST(t.segmentDistance AS INTEGER) END
+    AS segments_distance,
+  t.offerId AS offerId
+FROM (SELECT request_id, user_id, unnest(range(len(candidate_tickets))) AS pos, unnest(candidate_tickets) AS t
+      FROM (SELECT * FROM ranking_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1))
+"""
+
+RANKING_CANDIDATES_SQL = CANDIDATES_SQL
+
+# DuckDB: each user's least preference row (fields in order, NULL first).
+LEAST_PREFERENCES_SQL = f"""
+SELECT * FROM user_preference QUALIFY row_number() OVER (
+  PARTITION BY user_id ORDER BY {", ".join(f + " NULLS FIRST" for f in PREFERENCE_FIELDS)}) = 1
+"""
+
+CANDIDATE_PREFERENCE_PAIRS_SQL = f"""
+SELECT c.request_id, c.pos, c.user_id, {", ".join("l." + f for f in PREFERENCE_FIELDS)}
+FROM ({CANDIDATES_SQL}) c LEFT JOIN ({LEAST_PREFERENCES_SQL}) l ON c.user_id = l.user_id
+"""
+
+
+def _slots_sql(tower: str, kinds, source: str, keys: list[str]) -> str:
+    """DuckDB: per row of ``source`` the ascending idx list of its categories in vocab."""
+    k = ", ".join(keys)
+    cats = _category_sql(tower, kinds, f"({source}) src", keys=k + ", ")
+    return f"""
+SELECT {k}, coalesce(list(v.idx ORDER BY v.idx) FILTER (WHERE v.idx IS NOT NULL), []) AS slots
+FROM ({cats}) c LEFT JOIN vocab v ON c.tower = v.tower AND c.field = v.field AND c.value = v.value
+GROUP BY {k}
+"""
+
+
+ENCODE_CANDIDATES_SQL = f"""
+WITH vocab AS ({VOCABULARY_SQL}),
+cand AS ({CANDIDATES_SQL}),
+t AS ({_slots_sql("ticket", TICKET_FIELD_KINDS, "SELECT * FROM cand", ["request_id", "pos"])}),
+u AS ({_slots_sql("user", USER_FIELD_KINDS, LEAST_PREFERENCES_SQL, ["user_id"])})
+SELECT cand.request_id, cand.pos, u.slots AS user_slots, t.slots AS ticket_slots
+FROM cand JOIN t ON cand.request_id = t.request_id AND cand.pos = t.pos
+LEFT JOIN u ON cand.user_id = u.user_id
+"""
+
+ENCODE_TRAINING_PAIRS_SQL = f"""
+WITH vocab AS ({VOCABULARY_SQL}),
+p AS (SELECT row_number() OVER () AS rid, * FROM user_preference),
+r AS (SELECT row_number() OVER () AS rid, * FROM user_flight_records),
+pu AS ({_slots_sql("user", USER_FIELD_KINDS, "SELECT * FROM p", ["rid"])}),
+rt AS ({_slots_sql("ticket", TICKET_FIELD_KINDS, "SELECT * FROM r", ["rid"])})
+SELECT p.user_id, pu.slots AS user_slots, rt.slots AS ticket_slots
+FROM p JOIN pu ON p.rid = pu.rid JOIN r ON p.user_id = r.user_id JOIN rt ON r.rid = rt.rid
+"""
+
+REQUEST_VOCABULARY_SQL = f"""
+WITH cand AS ({CANDIDATES_SQL}),
+req AS (SELECT DISTINCT c.request_id, l.* FROM cand c JOIN ({LEAST_PREFERENCES_SQL}) l ON c.user_id = l.user_id),
+cats AS (SELECT DISTINCT * FROM (
+{_category_sql("ticket", TICKET_FIELD_KINDS, "cand", keys="request_id, ")}
+UNION ALL
+{_category_sql("user", USER_FIELD_KINDS, "req", keys="request_id, ")}))
+SELECT request_id, tower, field, value,
+  (row_number() OVER (PARTITION BY request_id, tower ORDER BY pos, value = 'None', num NULLS LAST, value) - 1)::INTEGER
+    AS idx
+FROM cats
+"""
+
 
 def training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_pairs(inputs.user_preference(spark, data_dir), inputs.user_flight_records(spark, data_dir))

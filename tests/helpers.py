@@ -45,9 +45,11 @@ def norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        # Absolute rounding: sums taken in another order differ in the last bits, also
+        # around zero where relative rounding would keep the noise.
+        return round(v, 9) + 0.0
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return round(float(v), 9) + 0.0
     if isinstance(v, bool):
         return v
     if isinstance(v, dt.datetime):
