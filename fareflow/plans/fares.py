@@ -35,6 +35,13 @@ WHERE rank <= 100
 """
 
 
+APPROX_TOP_AIRPORTS_SQL = f"""
+SELECT airport_code, traffic AS traffic_estimate FROM (
+  SELECT *, row_number() OVER (ORDER BY traffic DESC, airport_code) AS r FROM ({TRAFFIC_SQL}))
+WHERE r <= 20
+"""
+
+
 def _routes_between_sql(n: int) -> str:
     return f"""
 SELECT * FROM itineraries

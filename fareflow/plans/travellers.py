@@ -37,6 +37,52 @@ FROM (SELECT user_id, coalesce(regexp_replace(user_type, '^\\s+|\\s+$', '', 'g')
 PREFERENCES_FOR_USER_SQL = "SELECT * FROM user_preference WHERE user_id = 1"
 
 
+def _draw_sql(key: str, tag: str, lo: int, hi: int) -> str:
+    """DuckDB: lo + (first 8 hex digits of md5('42:' + key + ':' + tag)) mod (hi - lo + 1)."""
+    d = f"('0x' || substr(md5('42:' || CAST({key} AS VARCHAR) || ':{tag}'), 1, 8))::BIGINT"
+    return f"({lo} + {d} % {hi - lo + 1})"
+
+
+GENERATE_USERS_SQL = f"""
+SELECT user_id, name, age::INTEGER AS age, gender, lower(name) || '@example.com' AS email,
+  persona AS user_type, name AS user_name
+FROM (
+  SELECT user_id, persona, 'User_' || persona || CAST({_draw_sql("user_id", "name", 1, 1000)} AS VARCHAR) AS name,
+    CASE WHEN persona = '商务旅行者' THEN {_draw_sql("user_id", "age", 25, 50)}
+         ELSE {_draw_sql("user_id", "age", 18, 60)} END AS age,
+    ['男', '女'][{_draw_sql("user_id", "gender", 0, 1)} + 1] AS gender
+  FROM (SELECT user_id, ['商务旅行者', '旅行发烧友', '家庭度假者'][((user_id - 1) % 3) + 1] AS persona
+        FROM (SELECT DISTINCT user_id FROM user_info)))
+"""
+
+
+def _history_sql(last_only: bool) -> str:
+    numbers = "[n]" if last_only else "range(1, n + 1)"
+    key = "CAST(user_id AS VARCHAR) || '/' || CAST(flight_no AS VARCHAR)"
+    return f"""
+SELECT user_id, flight_no::INTEGER AS flight_no,
+  DATE '2025-09-01' - CAST({_draw_sql(key, "days_ago", 1, 365)} AS INTEGER) AS flight_date,
+  'ATL' AS starting_airport, 'BOS' AS destination_airport, 'PT2H29M' AS travel_duration,
+  (b OR {_draw_sql(key, "non_stop", 0, 1)} = 1) AS is_non_stop,
+  200.0::DOUBLE + CAST({_draw_sql(key, "fare", 0, 80000)} AS DOUBLE) / 100.0::DOUBLE AS base_fare,
+  (200.0::DOUBLE + CAST({_draw_sql(key, "fare", 0, 80000)} AS DOUBLE) / 100.0::DOUBLE) * 1.2::DOUBLE AS total_fare,
+  1756684800::BIGINT AS segments_departure_time_epoch, 1756692000::BIGINT AS segments_arrival_time_epoch,
+  'Delta' AS segments_airline_name,
+  CASE WHEN b THEN 'Boeing 737-800' ELSE 'Airbus A321' END AS segments_aircraft_description,
+  7200 AS segments_duration_in_seconds,
+  {_draw_sql(key, "distance", 500, 1500)}::INTEGER AS segments_distance
+FROM (
+  SELECT user_id, b, unnest({numbers}) AS flight_no FROM (
+    SELECT user_id, coalesce(regexp_replace(user_type, '^\\s+|\\s+$', '', 'g') = '商务旅行者', false) AS b,
+      {_draw_sql("user_id", "flights", 5, 15)} AS n
+    FROM user_info))
+"""
+
+
+GENERATE_FLIGHT_HISTORY_SQL = _history_sql(False)
+GENERATE_LAST_FLIGHT_SQL = _history_sql(True)
+
+
 def _write(df: DataFrame, warehouse: str, table: str, schema) -> DataFrame:
     path = table_path(warehouse, table)
     load_id = append_table(df, path)
