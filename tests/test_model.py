@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareflow.constants import BUSINESS_PREFERENCES, OTHER_PREFERENCES
 from fareflow.operators import features, model, ranking, training
+from fareflow.operators.lineage import checkpoint
 from tests import rows as R
 
 
@@ -144,7 +145,8 @@ def _encoded(spark):
     prefs, history = _prefs(spark), _history(spark)
     vocab = features.training_vocabulary(prefs, history)
     pairs = features.encode_training_pairs(prefs, history, vocab).withColumn("pair_id", F.monotonically_increasing_id())
-    return pairs, vocab
+    # Fix the ids once: a recomputed plan may number the pairs differently.
+    return checkpoint(pairs), vocab
 
 
 def _loss(state_rows, pairs):
