@@ -3,8 +3,6 @@ the airport loader."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from fareflow.plans.legs import export_airport_codes
 from fareflow.schemas import AIRPORT_INFO, CITY_INFO
 from fareflow.sources.files import append_table, read_table
 
-log = logging.getLogger(__name__)
-
 _LATEST_SQL = """
 SELECT keyword, data[1] AS m FROM (
   SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY fetched_at DESC, response_id DESC) AS r
@@ -179,9 +175,11 @@ def load_airport_info(
     airport_path = table_path(warehouse, "airport_info")
     airport_load = append_table(info, airport_path)
     loaded = spark.read.parquet(airport_path).where(F.col("load_id") == airport_load).drop("load_id")
-    unresolved = loc.unresolved_airports(codes, responses)
-    for row in unresolved.orderBy("airport_code").limit(1000).collect():
-        log.warning("airport %r unresolved at the %s step", row["airport_code"], row["failed_step"])
+    # The whole report of failed codes is appended as a table next to the loaded airports
+    # (one row per code and failed step), so nothing is listed through the driver.
+    report_path = table_path(warehouse, "airport_unresolved")
+    report_load = append_table(loc.unresolved_airports(codes, responses), report_path)
+    unresolved = spark.read.parquet(report_path).where(F.col("load_id") == report_load).drop("load_id")
     return loaded.select("requested_code", *AIRPORT_INFO.fieldNames()), city_table, unresolved
 
 

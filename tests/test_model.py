@@ -195,3 +195,60 @@ def test_minibatch_schedule_covers_every_pair_each_epoch(spark):
         ids = [r["pair_id"] for r in sched if r["epoch"] == e]
         assert sorted(ids) == sorted(r["pair_id"] for r in pairs.collect())
         assert sorted(r["batch_id"] for r in sched if r["epoch"] == e) == [0, 0, 1]
+
+
+def _sequential_adam(state_rows, schedule, epochs, lr, eps=1e-6):
+    """Plain sequential mini-batch Adam over the given schedule, lazy on the rows a batch
+    uses (a brute-force statement of the one-task case)."""
+    w = {(r["tower"], r["idx"]): np.array(r["w"], dtype=float) for r in state_rows}
+    m = {k: np.zeros_like(x) for k, x in w.items()}
+    v = {k: np.zeros_like(x) for k, x in w.items()}
+    step = 0
+    for e in range(epochs):
+        batches = {}
+        for r in schedule:
+            if r["epoch"] == e:
+                batches.setdefault(r["batch_id"], []).append(r)
+        for b in sorted(batches):
+            grads = {}
+            rows = batches[b]
+            for p in rows:
+                us = [("user", -1)] + [("user", i) for i in p["user_slots"]]
+                ts = [("ticket", -1)] + [("ticket", i) for i in p["ticket_slots"]]
+                u, t = sum(w[k] for k in us), sum(w[k] for k in ts)
+                nu, nt = np.linalg.norm(u), np.linalg.norm(t)
+                d = max(nu, eps) * max(nt, eps)
+                s = u @ t / d
+                du = t / d - (s / nu**2 * u if nu > eps else 0)
+                dt_ = u / d - (s / nt**2 * t if nt > eps else 0)
+                for k in us:
+                    grads[k] = grads.get(k, 0) - du / len(rows)
+                for k in ts:
+                    grads[k] = grads.get(k, 0) - dt_ / len(rows)
+            step += 1
+            for k, g in grads.items():
+                m[k] = 0.9 * m[k] + 0.1 * g
+                v[k] = 0.999 * v[k] + 0.001 * g * g
+                w[k] = w[k] - lr * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.999**step)) + 1e-8)
+    return w
+
+
+def test_one_task_minibatch_training_is_sequential_adam(spark):
+    pairs, vocab = _encoded(spark)
+    pairs = checkpoint(pairs)
+    start = training.init_state(vocab, hidden=8).collect()
+    schedule = training.shuffle_minibatches(pairs, epochs=3, size=2).collect()
+    weights, losses = training.train_minibatch(pairs, vocab, hidden=8, lr=0.01, epochs=3, batch_size=2, tasks=1)
+    want = _sequential_adam(start, schedule, epochs=3, lr=0.01)
+    got = {(r["tower"], r["idx"]): np.array(r["weights"]) for r in weights.collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert np.allclose(got[k], want[k], atol=1e-12)
+    assert len(losses) == 3
+
+
+def test_minibatch_training_over_several_tasks_keeps_every_row(spark):
+    pairs, vocab = _encoded(spark)
+    weights, losses = training.train_minibatch(pairs, vocab, hidden=8, lr=0.01, epochs=2, batch_size=1, tasks=3)
+    assert weights.count() == vocab.count() + 2
+    assert len(losses) == 2 and all(np.isfinite(losses))
