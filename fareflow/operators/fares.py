@@ -75,3 +75,33 @@ def route_fare_quantiles(itins: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("q")[1].alias("fare_p90"),
         )
     )
+
+
+def fare_by_days_to_departure(itins: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """The booking curve behind the fare calendar: per route and number of days between the
+    search and the flight, the number of valid fares seen, the cheapest one and an
+    approximate median.
+
+    Rows are counted as landed (a fare seen twice counts twice). Count, minimum and a
+    mergeable quantile summary all aggregate partially in every task before the shuffle, so
+    a hot origin never gathers its rows in one place; the median is off by at most
+    count / accuracy ranks.
+    """
+    days = F.datediff(F.col("flightDate"), F.col("searchDate")).alias("days_to_departure")
+    return (
+        itins.where(is_valid_fare("totalFare"))
+        .groupBy("startingAirport", "destinationAirport", days)
+        .agg(
+            F.count(F.lit(1)).alias("fare_count"),
+            F.min("totalFare").alias("min_fare"),
+            F.percentile_approx("totalFare", 0.5, accuracy).alias("fare_p50"),
+        )
+        .select(
+            F.col("startingAirport").alias("start_airport"),
+            F.col("destinationAirport").alias("dest_airport"),
+            F.col("days_to_departure").cast("int").alias("days_to_departure"),
+            "fare_count",
+            "min_fare",
+            "fare_p50",
+        )
+    )

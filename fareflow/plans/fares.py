@@ -95,6 +95,16 @@ FARE_CALENDAR_LOAD_SQL = _calendar_sql(_routes_between_sql(100))
 CHEAPEST_FARES_TOP10_SQL = _calendar_sql(_routes_between_sql(10))
 
 
+# DuckDB: the exact columns of the booking curve (valid fares per route and days between
+# search and flight: their number and the cheapest).
+BOOKING_CURVE_COUNTS_SQL = """
+SELECT startingAirport AS start_airport, destinationAirport AS dest_airport,
+  (flightDate - searchDate)::INTEGER AS days_to_departure, count(*) AS fare_count, min(totalFare) AS min_fare
+FROM itineraries WHERE totalFare IS NOT NULL AND NOT isnan(totalFare)
+GROUP BY ALL
+"""
+
+
 def airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.airport_visits(inputs.itineraries(spark, data_dir))
 
@@ -137,6 +147,11 @@ def route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.route_fare_quantiles(inputs.itineraries(spark, data_dir))
 
 
+def fare_by_days_to_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking curve: valid fares per route by days before departure (count, min, median)."""
+    return fares.fare_by_days_to_departure(inputs.itineraries(spark, data_dir))
+
+
 def load_fare_calendar(itins: DataFrame, warehouse: str, n: int = 100) -> DataFrame:
     """Append the fare calendar between the ``n`` busiest airports to ``predict_price_info``
     and return the appended rows."""
