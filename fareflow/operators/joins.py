@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side up to this many rows is broadcast; a larger one is shuffle-joined, where
-# adaptive execution splits skewed keys of the large side.
+# Budget for one broadcast side. A side within it is broadcast; a larger one is
+# shuffle-joined, where adaptive execution splits skewed keys of the large side.
+MAX_BROADCAST_BYTES = 200 * 1024 * 1024
+# The row bound for lookup rows of about 100 bytes (a code or category and a few numbers).
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_rows(row_bytes: int) -> int:
+    """How many rows of about ``row_bytes`` bytes fit the broadcast budget."""
+    return max(1, MAX_BROADCAST_BYTES // max(1, row_bytes))
+
+
+def vector_rows(hidden: int) -> int:
+    """The row bound for rows that carry ``hidden`` doubles (weight rows, moments)."""
+    return broadcast_rows(8 * hidden + 64)
+
+
 def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
 

@@ -252,3 +252,36 @@ def test_minibatch_training_over_several_tasks_keeps_every_row(spark):
     weights, losses = training.train_minibatch(pairs, vocab, hidden=8, lr=0.01, epochs=2, batch_size=1, tasks=3)
     assert weights.count() == vocab.count() + 2
     assert len(losses) == 2 and all(np.isfinite(losses))
+
+
+def test_shuffled_lookups_score_like_broadcast_ones(spark):
+    # A bound of 0 rows forces every per-field lookup into a shuffle join.
+    prefs, history = _prefs(spark), _history(spark)
+    vocab = features.training_vocabulary(prefs, history)
+    m = model.Model(model.formula_weights(vocab), vocab)
+    wide = {r["user_id"]: r["u"] for r in m.project(prefs, "user", "u").collect()}
+    # Spark's own size-based broadcast is switched off too, so the shuffle path really runs.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = model.project_tower(prefs, "user", m.table, m.bias["user"], "u", m.sizes, max_rows=0)
+        narrow = {r["user_id"]: r["u"] for r in plan.collect()}
+        assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert wide.keys() == narrow.keys()
+    assert all(np.allclose(wide[k], narrow[k], atol=1e-15) for k in wide)
+
+
+def test_gradients_do_not_depend_on_broadcasting(spark):
+    pairs, vocab = _encoded(spark)
+    state = checkpoint(training.init_state(vocab, hidden=8))
+    n = pairs.count()
+    a = {(r["tower"], r["idx"]): r["grad"] for r in training.epoch_gradients(pairs, state, n, hidden=8).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = {(r["tower"], r["idx"]): r["grad"]
+             for r in training.epoch_gradients(pairs, state, n, hidden=8, max_rows=0).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert a.keys() == b.keys()
+    assert all(np.allclose(a[k], b[k], atol=1e-12) for k in a)
