@@ -209,7 +209,7 @@ def candidate_tickets(requests: DataFrame) -> DataFrame:
 def candidate_preference_pairs(candidates: DataFrame, prefs: DataFrame) -> DataFrame:
     """Each candidate with its requester's least preference row (all NULL when the user is
     NULL or unknown; a missing user never borrows another user's row)."""
-    least = checked_broadcast(least_preferences(prefs))
+    least = checked_broadcast(least_preferences(prefs), bound=prefs)
     return candidates.join(least, "user_id", "left").select("request_id", "pos", "user_id", *PREFERENCE_FIELDS)
 
 
@@ -219,7 +219,7 @@ def encode_candidates(candidates: DataFrame, prefs: DataFrame, vocab: DataFrame)
     sizes = field_sizes(vocab)
     users = encode(least_preferences(prefs), "user", vocab, "user_slots", sizes).select("user_id", "user_slots")
     tickets = encode(candidates, "ticket", vocab, "ticket_slots", sizes)
-    return tickets.join(checked_broadcast(users), "user_id", "left").select(
+    return tickets.join(checked_broadcast(users, bound=prefs), "user_id", "left").select(
         "request_id", "pos", "user_slots", "ticket_slots"
     )
 
@@ -231,7 +231,7 @@ def request_vocabulary(candidates: DataFrame, prefs: DataFrame) -> DataFrame:
     A request's categories are few (its candidates times ten fields), so numbering them with
     a window partitioned by request is bounded per group.
     """
-    least = checked_broadcast(least_preferences(prefs))
+    least = checked_broadcast(least_preferences(prefs), bound=prefs)
     requesters = candidates.select("request_id", "user_id").distinct().join(least, "user_id")
     cats = (
         categories(candidates, "ticket", ["request_id"])

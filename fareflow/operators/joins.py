@@ -22,12 +22,15 @@ def vector_rows(hidden: int) -> int:
     return broadcast_rows(8 * hidden + 64)
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
 
     The count looks only as far as ``max_rows + 1`` rows, so checking a large side is cheap.
+    ``bound``, when given, is a DataFrame with at least as many rows as ``small`` (the table
+    an aggregate or projection of ``small`` reads); counting it instead proves the same bound
+    without running that aggregate an extra time.
     """
-    n = small.limit(max_rows + 1).count()
+    n = (small if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
 

@@ -87,7 +87,7 @@ def latest_matches(responses: DataFrame, sub_type: str) -> DataFrame:
 
 def resolve_airports(codes: DataFrame, responses: DataFrame) -> DataFrame:
     """Every code with its airport match (columns NULL when it has none)."""
-    matches = checked_broadcast(latest_matches(responses, "AIRPORT"))
+    matches = checked_broadcast(latest_matches(responses, "AIRPORT"), bound=responses)
     return codes.join(matches, codes["airport_code"] == matches["keyword"], "left").select(
         codes["airport_code"],
         F.col("match").isNotNull().alias("has_airport"),
@@ -101,7 +101,7 @@ def resolve_airports(codes: DataFrame, responses: DataFrame) -> DataFrame:
 
 def resolve_cities(airports: DataFrame, responses: DataFrame) -> DataFrame:
     """Airports with a city name, each with the match of that name's city lookup."""
-    matches = checked_broadcast(latest_matches(responses, "CITY"))
+    matches = checked_broadcast(latest_matches(responses, "CITY"), bound=responses)
     named = airports.where(F.col("city_name").isNotNull())
     return named.join(matches, named["city_name"] == matches["keyword"], "left").select(
         named["airport_code"],
@@ -166,7 +166,7 @@ def build_airport_info(cities_resolved: DataFrame, airports: DataFrame, city_tab
     )
     return (
         ok.join(airports.select("airport_code", "resolved_code", "airport_name"), "airport_code")
-        .join(checked_broadcast(ids), ok["city_match_name"] == ids["city_name"], "left")
+        .join(checked_broadcast(ids, bound=city_table), ok["city_match_name"] == ids["city_name"], "left")
         .select(
             F.col("airport_code").alias("requested_code"),
             F.col("resolved_code").alias("airport_code"),
