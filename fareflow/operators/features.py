@@ -122,6 +122,10 @@ def field_sizes(table: DataFrame) -> dict[tuple[str, str], int]:
     return {(r["tower"], r["field"]): r["n"] for r in table.groupBy("tower", "field").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+# Separates a field name from a category in the key of a shared lookup side.
+KEY_SEPARATOR = "\u0001"
+
+
 def lookup_fields(
     df: DataFrame,
     tower: str,
@@ -130,25 +134,37 @@ def lookup_fields(
     prefix: str,
     sizes: dict[tuple[str, str], int] | None = None,
     max_rows: int = MAX_BROADCAST_ROWS,
+    only: list[str] | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    """Attach, for every field of ``tower``, the ``payload`` of the row's category in a
-    (tower, field, value, payload) table; NULL when the category is unknown.
+    """Attach, for every field of ``tower`` (or those in ``only``), the ``payload`` of the
+    row's category in a (tower, field, value, payload) table; NULL when it is unknown.
 
-    Each field is one equi-join on the category text. A field's table part is broadcast
-    when its checked size allows (small fields such as airports and preferences always do)
-    and shuffle-joined otherwise, where adaptive execution splits hot values.
+    Each field is one equi-join. When the broadcastable fields fit the checked size
+    together, they share one broadcast side keyed on field and category, which Spark builds
+    and ships once and reuses for every field. A field too large for that is
+    shuffle-joined on its own, where adaptive execution splits hot values.
     """
     sizes = sizes if sizes is not None else field_sizes(table)
+    fields = [(pos, f) for pos, f in enumerate(TOWERS[tower]) if only is None or f[0] in only]
+    small = [name for _, (name, _) in fields if sizes.get((tower, name), 0) <= max_rows]
+    shared_ok = small and sum(sizes.get((tower, n), 0) for n in small) <= max_rows
+    shared = table.where((F.col("tower") == tower) & F.col("field").isin(small)).select(
+        F.concat(F.col("field"), F.lit(KEY_SEPARATOR), F.col("value")).alias("_key"), F.col(payload).alias("_payload")
+    )
     out_cols = []
-    for pos, (name, dtype) in enumerate(TOWERS[tower]):
+    for pos, (name, dtype) in fields:
         cat, val, out = f"_{prefix}_c{pos}", f"_{prefix}_v{pos}", f"{prefix}{pos}"
-        part = table.where((F.col("tower") == tower) & (F.col("field") == name)).select(
-            F.col("value").alias(val), F.col(payload).alias(out)
-        )
-        if sizes.get((tower, name), 0) <= max_rows:
-            part = F.broadcast(part)
-        df = df.withColumn(cat, category_text(F.col(name), dtype))
-        df = df.join(part, F.col(cat) == F.col(val), "left").drop(cat, val)
+        if shared_ok and name in small:
+            part = F.broadcast(shared.select(F.col("_key").alias(val), F.col("_payload").alias(out)))
+            key = F.concat(F.lit(name), F.lit(KEY_SEPARATOR), category_text(F.col(name), dtype))
+        else:
+            part = table.where((F.col("tower") == tower) & (F.col("field") == name)).select(
+                F.col("value").alias(val), F.col(payload).alias(out)
+            )
+            if name in small:
+                part = F.broadcast(part)
+            key = category_text(F.col(name), dtype)
+        df = df.withColumn(cat, key).join(part, F.col(cat) == F.col(val), "left").drop(cat, val)
         out_cols.append(out)
     return df, out_cols
 
