@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.values import double_text, is_valid_fare
@@ -105,3 +105,31 @@ def fare_by_days_to_departure(itins: DataFrame, accuracy: int = 10_000) -> DataF
             "fare_p50",
         )
     )
+
+
+def fare_change_events(itins: DataFrame) -> DataFrame:
+    """Each change of an itinerary's fare between consecutive search dates: legId,
+    prev_search_date, search_date, prev_fare, fare, change (fare - prev_fare).
+
+    An itinerary's fare on a search date is its cheapest valid fare that day. That daily
+    minimum is aggregated first (map-side combine on legId and search date), so the window
+    that compares consecutive days sees at most one row per search date of an itinerary,
+    however many raw rows a hot itinerary has.
+    """
+    daily = (
+        itins.where(is_valid_fare("totalFare"))
+        .groupBy("legId", "searchDate")
+        .agg(F.min("totalFare").alias("fare"))
+    )
+    by_day = Window.partitionBy("legId").orderBy("searchDate")
+    return (
+        daily.select(
+            "legId",
+            F.lag("searchDate").over(by_day).alias("prev_search_date"),
+            F.col("searchDate").alias("search_date"),
+            F.lag("fare").over(by_day).alias("prev_fare"),
+            "fare",
+        )
+        .where(F.col("prev_fare").isNotNull() & (F.col("fare") != F.col("prev_fare")))
+        .withColumn("change", F.col("fare") - F.col("prev_fare"))
+    )

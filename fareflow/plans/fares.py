@@ -105,6 +105,18 @@ GROUP BY ALL
 """
 
 
+# DuckDB: changes of an itinerary's cheapest valid fare between consecutive search dates.
+FARE_CHANGE_EVENTS_SQL = """
+SELECT legId, prev_search_date, search_date, prev_fare, fare, fare - prev_fare AS change FROM (
+  SELECT legId, lag(searchDate) OVER w AS prev_search_date, searchDate AS search_date,
+    lag(fare) OVER w AS prev_fare, fare
+  FROM (SELECT legId, searchDate, min(totalFare) AS fare FROM itineraries
+        WHERE totalFare IS NOT NULL AND NOT isnan(totalFare) GROUP BY ALL)
+  WINDOW w AS (PARTITION BY legId ORDER BY searchDate))
+WHERE prev_fare IS NOT NULL AND fare <> prev_fare
+"""
+
+
 def airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.airport_visits(inputs.itineraries(spark, data_dir))
 
@@ -147,6 +159,11 @@ def route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.route_fare_quantiles(inputs.itineraries(spark, data_dir))
 
 
+def fare_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare movements: each change of an itinerary's cheapest fare between search dates."""
+    return fares.fare_change_events(inputs.itineraries(spark, data_dir))
+
+
 def fare_by_days_to_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking curve: valid fares per route by days before departure (count, min, median)."""
     return fares.fare_by_days_to_departure(inputs.itineraries(spark, data_dir))

@@ -132,3 +132,23 @@ def test_quantiles_are_present_values_in_order(spark):
     assert row["fare_count"] == 100
     assert abs(row["fare_p50"] - 50) <= 1 and abs(row["fare_p90"] - 90) <= 1
     assert not math.isnan(row["fare_p50"])
+
+
+def test_fare_changes_between_search_days(spark):
+    import datetime as dt
+
+    d = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(5)]
+    a, b = "a" * 32, "b" * 32
+    rows = [
+        R.itinerary(legId=a, searchDate=d[0], totalFare=100.0),
+        R.itinerary(legId=a, searchDate=d[0], totalFare=120.0),  # same day: the cheapest counts
+        R.itinerary(legId=a, searchDate=d[1], totalFare=100.0),  # unchanged: no event
+        R.itinerary(legId=a, searchDate=d[2], totalFare=float("nan")),  # no valid fare that day
+        R.itinerary(legId=a, searchDate=d[3], totalFare=90.5),
+        R.itinerary(legId=a, searchDate=d[3], totalFare=None),
+        R.itinerary(legId=a, searchDate=d[4], totalFare=95.0),
+        R.itinerary(legId=b, searchDate=d[4], totalFare=50.0),  # one day only: no event
+        R.itinerary(legId=b, searchDate=d[2], totalFare=50.0),
+    ]
+    got = sorted(tuple(r) for r in fares.fare_change_events(R.itineraries(spark, rows)).collect())
+    assert got == [(a, d[1], d[3], 100.0, 90.5, -9.5), (a, d[3], d[4], 90.5, 95.0, 4.5)]
