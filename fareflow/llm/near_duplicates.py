@@ -102,7 +102,8 @@ def near_duplicate_groups(
     nodes = checkpoint(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("least")))
     roots = connected_components(close_pairs(nodes.select("fp"), max_bits))
     grouped = nodes.join(roots, nodes["fp"] == roots["node"])
-    least = grouped.groupBy("root").agg(F.min("least").alias("group_least"))
+    # Checkpointed, so that the join reads it as it is and may split a root with very many fingerprints.
+    least = checkpoint(grouped.groupBy("root").agg(F.min("least").alias("group_least")))
     linked = grouped.join(least, "root").select(F.col("fp").alias("linked_fp"), "group_least")
     named = nodes.join(linked, nodes["fp"] == linked["linked_fp"], "left")
     named = checkpoint(named.select("fp", F.coalesce("group_least", "least").alias("component_id")))
