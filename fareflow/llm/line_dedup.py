@@ -23,9 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.operators.joins import broadcast_rows, checked_broadcast
+from fareflow.operators.lineage import checkpoint
+
 WHITE = b" \t\n\x0b\x0c\r"
 MIN_CHARS = 40
 MIN_DOCS = 5
+SHARED_ROW_BYTES = 100
 
 
 def line_hash(line: bytes, min_chars: int) -> bytes | None:
@@ -74,19 +78,16 @@ def drop_shared_lines(
 ) -> DataFrame:
     """The documents with shared lines removed from the text, and n_lines and n_dropped added."""
     lines = docs.select(F.col(id_col).alias("_id"), F.explode(_hashes(min_chars)(text_col)).alias("_hash"))
-    shared = (
-        lines.groupBy("_hash")
-        .agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
-        .where(F.col("_docs") >= min_docs)
-        .select("_hash", "_keeper")
-    )
+    holders = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
+    # Checkpointed, so that its size can be checked, and a join that shuffles may split a frequent line.
+    shared = checkpoint(holders.where(F.col("_docs") >= min_docs).select("_hash", "_keeper"))
     drops = (
-        lines.join(shared, "_hash")
+        lines.join(checked_broadcast(shared, broadcast_rows(SHARED_ROW_BYTES)), "_hash")
         .where(~F.col("_id").eqNullSafe(F.col("_keeper")))
         .groupBy("_id")
         .agg(F.collect_set("_hash").alias("_drops"))
     )
     cleaned = docs.join(drops, docs[id_col].eqNullSafe(drops["_id"]), "left")
     cleaned = cleaned.withColumn("_out", _without(min_chars)(F.col(text_col), F.col("_drops")))
-    kept = [F.col(f"_out.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = [F.col("_out.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return cleaned.select(*kept, "_out.n_lines", "_out.n_dropped")
