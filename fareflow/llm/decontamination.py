@@ -145,20 +145,20 @@ def find_contamination(
     sized = items.withColumn("_n", n_words(F.col("item_text")))
     # Bounded: lengths below that of a window.
     lengths = sorted(r["_n"] for r in sized.where(F.col("_n").between(1, WINDOW - 1)).select("_n").distinct().collect())
-    texts = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"), F.col(text_col).alias("_words_of"))
-    key = ["_id", "_text"]
+    texts = docs.select(F.col(id_col).alias("_found_id"), F.xxhash64(text_col).alias("_found_text"), F.col(text_col).alias("_words_of"))
+    key = ["_found_id", "_found_text"]
     hits = _long_hits(texts, sized.where(F.col("_n") >= WINDOW), key, "_words_of", max_broadcast_marks)
     if lengths:
         short = sized.where(F.col("_n").between(1, WINDOW - 1))
         hits = hits.union(_short_hits(texts, short, key, "_words_of", lengths, max_broadcast_marks))
     found = hits.groupBy(*key).agg(
-        _covered(F.array_sort(F.collect_set(F.struct("first", "n")))).alias("_hit"), F.collect_set("item_id").alias("_items")
+        _covered(F.array_sort(F.collect_set(F.struct("first", "n")))).alias("_found_hit"), F.collect_set("item_id").alias("_found_items")
     )
-    judged = docs.withColumns({"n_words": n_words(F.col(text_col)).cast("long"), "_own_text": F.xxhash64(text_col)})
-    judged = judged.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own_text") == F.col("_text")), "left")
+    judged = docs.withColumns({"n_words": n_words(F.col(text_col)).cast("long"), "_found_own": F.xxhash64(text_col)})
+    judged = judged.join(found, F.col(id_col).eqNullSafe(F.col("_found_id")) & (F.col("_found_own") == F.col("_found_text")), "left")
     judged = judged.withColumns({
-        "n_hit": F.coalesce("_hit", F.lit(0)).cast("long"),
-        "items": F.coalesce("_items", F.array().cast(found.schema["_items"].dataType)),
+        "n_hit": F.coalesce("_found_hit", F.lit(0)).cast("long"),
+        "items": F.coalesce("_found_items", F.array().cast(found.schema["_found_items"].dataType)),
     })
     judged = judged.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
-    return judged.drop("_own_text", *found.columns)
+    return judged.drop("_found_own", *found.columns)

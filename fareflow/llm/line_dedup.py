@@ -77,17 +77,17 @@ def drop_shared_lines(
     min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """The documents with shared lines removed from the text, and n_lines and n_dropped added."""
-    lines = docs.select(F.col(id_col).alias("_id"), F.explode(_hashes(min_chars)(text_col)).alias("_hash"))
-    holders = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
+    lines = docs.select(F.col(id_col).alias("_holder"), F.explode(_hashes(min_chars)(text_col)).alias("_hash"))
+    holders = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_docs"), F.max("_holder").alias("_keeper"))
     # Checkpointed, so that its size can be checked, and a join that shuffles may split a frequent line.
     shared = checkpoint(holders.where(F.col("_docs") >= min_docs).select("_hash", "_keeper"))
     drops = (
         lines.join(checked_broadcast(shared, broadcast_rows(SHARED_ROW_BYTES)), "_hash")
-        .where(~F.col("_id").eqNullSafe(F.col("_keeper")))
-        .groupBy("_id")
+        .where(~F.col("_holder").eqNullSafe(F.col("_keeper")))
+        .groupBy("_holder")
         .agg(F.collect_set("_hash").alias("_drops"))
     )
-    cleaned = docs.join(drops, docs[id_col].eqNullSafe(drops["_id"]), "left")
+    cleaned = docs.join(drops, docs[id_col].eqNullSafe(drops["_holder"]), "left")
     cleaned = cleaned.withColumn("_out", _without(min_chars)(F.col(text_col), F.col("_drops")))
-    kept = [F.col("_out.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = [F.col("_out.text").alias(c) if c == text_col else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return cleaned.select(*kept, "_out.n_lines", "_out.n_dropped")
