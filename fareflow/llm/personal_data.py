@@ -33,7 +33,8 @@ from fareflow.llm.sequence_tagger import Tagger, decode, train_tagger
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 96
 STEP = 48
-# Training reads at most so many windows.
+# Training reads about so many documents at most, whole, and at most so many of their windows.
+SAMPLE_DOCS = 25_000
 SAMPLE_WINDOWS = 6000
 STEPS = 250
 BATCH = 64
@@ -142,8 +143,12 @@ def without_plus(seen: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return seen, wanted
 
 
-def fit_tagger(docs: DataFrame, text_col: str = "text", most_windows: int = SAMPLE_WINDOWS) -> Tagger | None:
-    """Train on at most ``most_windows`` windows, those with the smallest hashes, labelled by the patterns.
+def fit_tagger(
+    docs: DataFrame, text_col: str = "text", most_docs: int = SAMPLE_DOCS, most_windows: int = SAMPLE_WINDOWS
+) -> Tagger | None:
+    """Train on at most ``most_windows`` windows of about ``most_docs`` documents, labelled by the patterns.
+
+    Documents are drawn by a hash of their text, so the sample is as large for any corpus.
 
     The patterns' check digits are left out of the labels: a network learns shapes, not sums.
     """
@@ -160,7 +165,9 @@ def fit_tagger(docs: DataFrame, text_col: str = "text", most_windows: int = SAMP
 
         return texts.map(one)
 
-    rows = docs.select(F.explode(labelled(text_col)).alias("w")).select("w.*")
+    share = min(1.0, most_docs / max(docs.count(), 1))
+    drawn = docs.where(F.pmod(F.xxhash64(F.lit(SEED), text_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = drawn.select(F.explode(labelled(text_col)).alias("w")).select("w.*")
     rows = rows.orderBy(F.xxhash64("codes"), "codes", "tags").limit(most_windows).toPandas()
     if rows.empty:
         return None
