@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.constants import LEG_SEPARATOR_RE
 from fareflow.functions.values import double_text, is_valid_fare
 from fareflow.operators.traffic import routes_between_top_airports
 
@@ -133,3 +134,42 @@ def fare_change_events(itins: DataFrame) -> DataFrame:
         .where(F.col("prev_fare").isNotNull() & (F.col("fare") != F.col("prev_fare")))
         .withColumn("change", F.col("fare") - F.col("prev_fare"))
     )
+
+
+# A second ticket departs at least and at most so long after the first arrives.
+TRANSFER_SECONDS = (2 * 3600, 6 * 3600)
+
+
+def self_transfer_fares(itins: DataFrame) -> DataFrame:
+    """Trips on two separately bought tickets that no single ticket offers, or only for more.
+
+    Tickets are first reduced to the cheapest per route, day and time. They meet in an equi-join
+    on the transfer airport and a time slot as long as the transfer window, so each first ticket
+    looks into two slots only.
+    """
+    shortest, longest = TRANSFER_SECONDS
+    slot = longest - shortest
+    times = lambda c, i: F.try_element_at(F.split(F.trim(c), LEG_SEPARATOR_RE), F.lit(i)).try_cast("long")
+    tickets = itins.where(is_valid_fare("totalFare")).select(
+        F.col("startingAirport").alias("start_airport"),
+        F.col("destinationAirport").alias("dest_airport"),
+        F.col("flightDate").alias("date"),
+        "totalFare",
+        times("segmentsDepartureTimeEpochSeconds", 1).alias("departs"),
+        times("segmentsArrivalTimeEpochSeconds", -1).alias("arrives"),
+    )
+    cheapest = F.min("totalFare")
+    named = (F.trim("start_airport") != "") & (F.trim("dest_airport") != "")
+    first = tickets.where(named & F.col("arrives").isNotNull()).groupBy("start_airport", F.col("dest_airport").alias("via_airport"), "date", "arrives")
+    second = tickets.where(named & F.col("departs").isNotNull()).groupBy(F.col("start_airport").alias("via_airport"), "dest_airport", "departs")
+    opens = F.floor((F.col("arrives") + shortest) / slot)
+    first = first.agg(cheapest.alias("first_fare")).withColumn("slot", F.explode(F.array(opens, opens + 1)))
+    second = second.agg(cheapest.alias("second_fare")).withColumn("slot", F.floor(F.col("departs") / slot))
+    wait = F.col("departs") - F.col("arrives")
+    pairs = first.join(second, ["via_airport", "slot"]).where(wait.between(shortest, longest) & (F.col("start_airport") != F.col("dest_airport")))
+    fare = F.round(F.col("first_fare") + F.col("second_fare"), 2)
+    route = ["start_airport", "dest_airport", "date"]
+    best = pairs.groupBy(*route).agg(F.min(F.struct(fare.alias("fare"), "via_airport")).alias("b"))
+    through = tickets.groupBy(*route).agg(F.round(cheapest, 2).alias("through_fare"))
+    found = best.join(through, route, "left").where(F.col("through_fare").isNull() | (F.col("through_fare") > F.col("b.fare")))
+    return found.select(*route, "b.via_airport", "b.fare", "through_fare")

@@ -142,6 +142,28 @@ def approx_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.heavy_hitter_airports(inputs.itineraries(spark, data_dir), 20)
 
 
+SELF_TRANSFER_FARES_SQL = """
+WITH t AS (
+    SELECT startingAirport AS a, destinationAirport AS b, flightDate AS d, totalFare AS fare,
+           TRY_CAST(split_part(segmentsDepartureTimeEpochSeconds, '||', 1) AS BIGINT) AS departs,
+           TRY_CAST(split_part(segmentsArrivalTimeEpochSeconds, '||', -1) AS BIGINT) AS arrives
+    FROM itineraries WHERE totalFare IS NOT NULL AND NOT isnan(totalFare)
+),
+pairs AS (
+    SELECT x.a AS start_airport, y.b AS dest_airport, x.d AS date, x.b AS via_airport, round(x.fare + y.fare, 2) AS fare
+    FROM t x JOIN t y ON y.a = x.b AND y.departs BETWEEN x.arrives + 7200 AND x.arrives + 21600
+    WHERE x.a <> y.b AND trim(x.a) <> '' AND trim(x.b) <> '' AND trim(y.b) <> ''
+),
+best AS (
+    SELECT start_airport, dest_airport, date, arg_min((via_airport, fare), (fare, via_airport)) AS p FROM pairs GROUP BY ALL
+),
+through AS (SELECT a AS start_airport, b AS dest_airport, d AS date, round(min(fare), 2) AS through_fare FROM t GROUP BY ALL)
+SELECT start_airport, dest_airport, date, p[1] AS via_airport, p[2] AS fare, through_fare
+FROM best LEFT JOIN through USING (start_airport, dest_airport, date)
+WHERE through_fare IS NULL OR through_fare > p[2]
+"""
+
+
 def cheapest_fare_per_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.cheapest_fare(inputs.itineraries(spark, data_dir))
 
@@ -180,3 +202,8 @@ def load_fare_calendar(itins: DataFrame, warehouse: str, n: int = 100) -> DataFr
 def fare_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare calendar job: one plan from the landed table to the appended fare rows."""
     return load_fare_calendar(inputs.itineraries(spark, data_dir), warehouse_root(spark))
+
+
+def self_transfer_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that two separately bought tickets make possible, or cheaper than any single ticket."""
+    return fares.self_transfer_fares(inputs.itineraries(spark, data_dir))

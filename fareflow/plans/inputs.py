@@ -38,3 +38,7 @@ def user_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.read_ranking_requests(spark, path_of(data_dir, "ranking_requests"))
+
+
+def ticket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.read_ticket_outcomes(spark, path_of(data_dir, "ticket_outcomes"))

@@ -222,6 +222,8 @@ RANKING_REQUEST = _struct(
     ("candidate_tickets", T.ArrayType(CANDIDATE_TICKET, True)),
 )
 
+TICKET_OUTCOME = _struct(("outcome_id", L), ("request_id", L), ("offer_id", S), ("action", S), ("acted_at", TS))
+
 # Model tables: one weight row per (tower, idx), idx -1 the bias; vocabulary rows.
 MODEL_WEIGHTS = _struct(("tower", S), ("idx", I), ("weights", T.ArrayType(D, True)))
 VOCABULARY = _struct(("tower", S), ("field", S), ("value", S), ("idx", I))

@@ -8,6 +8,7 @@ from fareflow.schemas import (
     CITY_INFO,
     LOCATION_RESPONSE,
     RANKING_REQUEST,
+    TICKET_OUTCOME,
     USER_FLIGHT_RECORDS,
     USER_INFO,
     USER_PREFERENCE,
@@ -43,3 +44,8 @@ def read_user_preference(spark: SparkSession, path: str) -> DataFrame:
 
 def read_user_flight_records(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, USER_FLIGHT_RECORDS, path, "parquet")
+
+
+def read_ticket_outcomes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Clicks on and bookings of tickets that rankings showed (parquet or JSON lines)."""
+    return _read(spark, TICKET_OUTCOME, path, fmt)

@@ -18,6 +18,7 @@ TABLES = [
     "user_preference",
     "user_flight_records",
     "ranking_requests",
+    "ticket_outcomes",
 ]
 
 
