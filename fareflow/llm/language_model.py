@@ -1,12 +1,19 @@
-"""A modified Kneser-Ney language model over characters, counted by Spark.
+"""A modified Kneser-Ney language model over characters and words, counted by Spark.
 
 Text is reduced to 64 symbols: small letters, one for all capitals, one for all digits, blank, line
 end, punctuation, and a few for bytes beyond ASCII. An n-gram of four symbols is a 24-bit key, so
 the table of counts has at most 16.7 million rows however large the corpus is, and keys of shorter
-n-grams and contexts follow from it by shifts. Every text of the corpus is counted, whole.
+n-grams and contexts follow from it by shifts. Above them stand whole words, hashed to 63 bits: their
+table grows with the corpus. Every text of the corpus is counted, whole.
 
 The model is kept as sorted arrays of keys with a log-probability for each, and back-off weights for
-each context. A lookup is a binary search; an n-gram that was never seen backs off to a shorter one.
+each context. A lookup is a binary search; an n-gram that was never seen backs off to a shorter one,
+and a word to its spelling. A text doesn't vouch for its own words: its own uses are taken from the
+counts first, so a word that no other text has is judged by its spelling alone.
+
+Every task gets the words that make up at least one in ``FREQUENT`` of all words used, so they are at most
+so many. The rarer ones stay in a table, and a join finds them; none of them is frequent enough to be
+a hot key.
 """
 
 from __future__ import annotations
@@ -16,13 +23,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.operators.lineage import checkpoint
+
 ORDER = 4
 BITS = 6
 START = 0
 BLOCK = 1 << 20
+FREQUENT = 1 << 20
 
 
 def _symbol(byte: int) -> int:
@@ -40,6 +50,10 @@ def _symbol(byte: int) -> int:
 
 # Symbol 0 stands before each text and is never in one.
 SYMBOLS = bytes(map(_symbol, range(256)))
+# Letters, digits and bytes beyond ASCII make up words.
+IN_WORD = np.array([0 < s < 29 or s >= 46 for s in range(1 << BITS)])
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+WORD_BIT = np.uint64(1 << 63)
 
 
 def keys_of(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,21 +87,54 @@ def _keys(parts: list[bytes], of: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return text[whole], key[whole]
 
 
+class Words(NamedTuple):
+    """The words of a block: where their symbols are, where each begins among those, and its key."""
+
+    symbols: np.ndarray
+    begins: np.ndarray
+    keys: np.ndarray
+
+
+def words_of(text: np.ndarray, keys: np.ndarray) -> Words:
+    """The words in a block of ``keys_of``. Their keys are negative, those of n-grams aren't."""
+    last = keys & np.uint32((1 << BITS) - 1)
+    inside = IN_WORD[last]
+    begin = inside.copy()
+    begin[1:] &= ~inside[:-1] | (text[1:] != text[:-1])
+    symbols = np.flatnonzero(inside)
+    begins = np.flatnonzero(begin[symbols])
+    if not len(begins):
+        return Words(symbols, begins, np.zeros(0, np.int64))
+    place = np.arange(len(symbols)) - np.repeat(begins, np.diff(begins, append=len(symbols)))
+    powers = np.cumprod(np.full(int(place.max()) + 1, HASH_BASE))
+    hashed = np.add.reduceat(last[symbols].astype(np.uint64) * powers[place], begins)
+    return Words(symbols, begins, (hashed | WORD_BIT).view(np.int64))
+
+
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """(key, n) for every n-gram of the single text column; tasks add up before the shuffle."""
+    """(key, n) for every n-gram and word of the single text column; tasks add up before the shuffle."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << ORDER * BITS, np.uint32)
         for batch in batches:
-            for _, keys in keys_of(batch.iloc[:, 0].tolist()):
+            for text, keys in keys_of(batch.iloc[:, 0].tolist()):
                 found, n = np.unique(keys, return_counts=True)
                 total[found] += n.astype(np.uint32)
+                found, n = np.unique(words_of(text, keys).keys, return_counts=True)
+                yield pd.DataFrame({"key": found, "n": n})
         found = np.flatnonzero(total)
         for at in range(0, len(found), BLOCK):
             part = found[at : at + BLOCK]
-            yield pd.DataFrame({"key": part.astype(np.int32), "n": total[part].astype(np.int64)})
+            yield pd.DataFrame({"key": part, "n": total[part].astype(np.int64)})
+
+    return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    return texts.mapInPandas(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
+    """What is taken from counts of 1, 2 and more, given how many keys have counts of 1 to 4."""
+    n1, n2, n3, n4 = (n + 0.5 for n in (n1, n2, n3, n4))
+    base = n1 / (n1 + 2 * n2)
+    return np.clip([1 - 2 * base * n2 / n1, 2 - 3 * base * n3 / n2, 3 - 4 * base * n4 / n3], 0.1, [0.9, 1.8, 2.7])
 
 
 class Level(NamedTuple):
@@ -139,9 +186,7 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> LanguageModel | None:
         tables.insert(0, (found, before.astype(np.float64)))
     levels: list[Level] = []
     for n, (found, number) in enumerate(tables, 1):
-        n1, n2, n3, n4 = (float((number == k).sum()) + 0.5 for k in (1, 2, 3, 4))
-        base = n1 / (n1 + 2 * n2)
-        take = np.clip([1 - 2 * base * n2 / n1, 2 - 3 * base * n3 / n2, 3 - 4 * base * n4 / n3], 0.1, [0.9, 1.8, 2.7])
+        take = discounts(*(float((number == k).sum()) for k in (1, 2, 3, 4)))
         taken = take[np.minimum(number, 3).astype(int) - 1]
         contexts, of = np.unique(found >> np.uint32(BITS), return_inverse=True)
         total = np.bincount(of, number)
@@ -152,16 +197,101 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> LanguageModel | None:
     return LanguageModel(levels)
 
 
-def fit_language_model(texts: DataFrame) -> LanguageModel | None:
-    """Count every text of the single column and build the model. At most one row per key is collected."""
-    rows = count_ngrams(texts).toPandas()
-    return kneser_ney(rows["key"].to_numpy(np.uint32), rows["n"].to_numpy())
+class Vocabulary(NamedTuple):
+    """The frequent words' sorted keys and counts, and what all words share.
+
+    ``taken`` is the discount of each count up to 3, ``rest`` the logarithm of what the discounts leave to
+    spelling.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    total: float
+    taken: np.ndarray
+    rest: float
+
+    def log_chance(self, others: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Of words that other texts use so often, and whose spelling has these log-probabilities."""
+        own = (others - self.taken[np.minimum(others, 3).astype(int)]) / self.total
+        with np.errstate(divide="ignore"):
+            return np.logaddexp(np.log(own), self.rest + spelled)
+
+    def log_chance_column(self, others: Column, spelled: Column) -> Column:
+        """The same in Spark."""
+        taken = F.element_at(F.lit(self.taken.tolist()), F.least(others, F.lit(3)).cast("int") + 1)
+        own, spelling = F.log((others - taken) / self.total), spelled + self.rest
+        both = F.greatest(own, spelling) + F.log1p(F.exp(-F.abs(own - spelling)))
+        return F.when(others > 0, both).otherwise(spelling)
+
 
+class Fitted(NamedTuple):
+    """The parts that every task gets, and the table (key, n) of the rarer words."""
 
-def log_perplexities(model: LanguageModel | None, texts: list[str | None]) -> np.ndarray:
-    """The mean negative log-probability of a symbol in each text; NaN for empty texts."""
-    total, number = np.zeros(len(texts)), np.zeros(len(texts))
-    for of, keys in keys_of(texts) if model else ():
-        total -= np.bincount(of, model.log_chance(keys), len(texts))
-        number += np.bincount(of, minlength=len(texts))
-    return np.divide(total, number, out=np.full(len(texts), np.nan), where=number > 0)
+    model: LanguageModel
+    vocabulary: Vocabulary
+    rare: DataFrame
+
+
+def fit_language_model(texts: DataFrame, frequent: int = FREQUENT) -> Fitted | None:
+    """Count every text of the single column and build the model; None without any text.
+
+    Collected are at most one row for each n-gram, ``frequent`` words, and one row of sums.
+    """
+    counts = checkpoint(count_ngrams(texts))
+    ngrams = counts.where("key >= 0").toPandas()
+    model = kneser_ney(ngrams["key"].to_numpy(np.uint32), ngrams["n"].to_numpy())
+    if model is None:
+        return None
+    words = counts.where("key < 0")
+    having = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
+    total, number, *n = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), *having).first()
+    taken = discounts(*n)
+    left = taken @ [n[0], n[1], number - n[0] - n[1]] / total if total else 1.0
+    often = F.col("n") * frequent >= total
+    known = words.where(often).toPandas().sort_values("key")
+    # The last key is no word's, so that there is always one to compare with.
+    keys, held = np.append(known["key"].to_numpy(np.int64), 0), np.append(known["n"].to_numpy(np.int64), 0)
+    vocabulary = Vocabulary(keys, held, float(max(total, 1)), np.append(0.0, taken), float(np.log(left)))
+    return Fitted(model, vocabulary, words.where(~often))
+
+
+class Surprise(NamedTuple):
+    """For each text: how many symbols and words it has, the negative log-probability of its symbols and of
+    its frequent words, and its rare words with how often it uses them and the mean log-probability of
+    their spelling."""
+
+    symbols: np.ndarray
+    words: np.ndarray
+    of_symbols: np.ndarray
+    of_words: np.ndarray
+    rare: list[np.ndarray]
+    times: list[np.ndarray]
+    spelled: list[np.ndarray]
+
+
+def surprise(model: LanguageModel, vocabulary: Vocabulary, texts: list[str | None]) -> Surprise:
+    """Measure the texts. Blocks of a very long text are measured as if they were texts of their own."""
+    number, used, of_symbols, of_words = np.zeros((4, len(texts)))
+    rare = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for text, keys in keys_of(texts):
+        chance = model.log_chance(keys).astype(np.float64)
+        number += np.bincount(text, minlength=len(texts))
+        of_symbols -= np.bincount(text, chance, len(texts))
+        words = words_of(text, keys)
+        if len(words.keys):
+            spelled = np.add.reduceat(chance[words.symbols], words.begins)
+            of = text[words.symbols[words.begins]]
+            used += np.bincount(of, minlength=len(texts))
+            # One group for each word of each text.
+            group = words.keys.view(np.uint64) * (2 * of.astype(np.uint64) + np.uint64(1)) + of.astype(np.uint64)
+            _, first, member, times = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
+            of, word, spelled = of[first], words.keys[first], np.bincount(member, spelled) / times
+            at, frequent = _find(vocabulary.keys, word)
+            found = vocabulary.log_chance(np.maximum(vocabulary.counts[at] - times, 0)[frequent], spelled[frequent])
+            of_words -= np.bincount(of[frequent], found * times[frequent], len(texts))
+            for column, values in zip(rare, (of, word, times, spelled), strict=True):
+                column.append(values[~frequent])
+    of, *columns = map(np.concatenate, rare)
+    order = np.argsort(of, kind="stable")
+    ends = np.cumsum(np.bincount(of, minlength=len(texts)))[:-1]
+    return Surprise(number, used, of_symbols, of_words, *(np.split(column[order], ends) for column in columns))

@@ -1,11 +1,12 @@
 """Quality rules: repeated words, and bands of perplexity for each language.
 
 A document fails the base rule if it has few words, or if over half of its words lie in runs of three
-words that it repeats. The others are judged by a language model counted over all documents: each
-language has a band around the middle of its documents' log-perplexities, and documents beyond its
-lower end (monotonous text) or its upper end (noise) are rejected.
+words that it repeats. The others are judged by a language model counted over all documents, once by
+their symbols and once by their words. For either, each language has a band around the middle of its
+documents' log-perplexities, and documents beyond its lower end (monotonous text) or its upper end
+(noise) are rejected.
 
-The band reaches the same multiple of the quartile distance beyond either quartile, so it follows the
+A band reaches the same multiple of the quartile distance beyond either quartile, so it follows the
 bulk of a language and not its outliers. Short texts have uneven perplexities, so the distance from the
 middle is first reduced for them.
 
@@ -21,10 +22,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.language_model import LanguageModel, fit_language_model, log_perplexities
+from fareflow.llm.language_model import FREQUENT, Fitted, fit_language_model, surprise
 from fareflow.operators.joins import checked_broadcast
 from fareflow.operators.lineage import checkpoint
 
@@ -38,8 +39,10 @@ REACH = 2.5
 LEAST_DOCS = 20
 # Texts of so many characters have about twice the spread of long ones.
 EVEN_AT = 200
-RESULT = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
-NEW = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity", "base_failed", "kept"]
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+SURPRISE = "symbols double, words double, of_symbols double, of_words double, rare array<long>, times array<long>, spelled array<double>"
+PERPLEXITIES = ["log_perplexity", "word_log_perplexity"]
+NEW = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *PERPLEXITIES, "base_failed", "kept"]
 
 
 class Counts(NamedTuple):
@@ -74,15 +77,31 @@ def base_counts(text: str | None) -> Counts:
     return Counts(len(words), len(text) - blank, symbols, len(lines) - len(set(lines)), repeated_words(words))
 
 
-def measured(docs: DataFrame, model: LanguageModel | None, text_col: str) -> DataFrame:
-    """The documents with the base counts and the log-perplexity of each text."""
+def measured(docs: DataFrame, fitted: Fitted | None, text_col: str) -> DataFrame:
+    """The documents without their texts, with the base counts and the log-perplexities of each text.
 
-    @F.pandas_udf(RESULT)
+    A task measures whole texts but for their rare words; a join brings the counts of those.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    if fitted is None:
+        zeros = [F.lit(0).cast("long").alias(c) for c in Counts._fields]
+        return docs.select(*others, *zeros, *[F.lit(None).cast("double").alias(c) for c in PERPLEXITIES])
+    model, vocabulary, rare_words = fitted
+
+    @F.pandas_udf(f"{COUNTS}, {SURPRISE}")
     def measure(texts: pd.Series) -> pd.DataFrame:
         rows = pd.DataFrame([base_counts(t) for t in texts], columns=Counts._fields)
-        return rows.assign(log_perplexity=log_perplexities(model, texts.tolist()))
+        return rows.assign(**surprise(model, vocabulary, texts.tolist())._asdict())
 
-    return docs.withColumn("_m", measure(F.col(text_col))).select(*docs.columns, "_m.*")
+    rows = checkpoint(docs.select(*others, measure(F.col(text_col)).alias("_m"), F.monotonically_increasing_id().alias("_row")))
+    asked = rows.select(F.col("_row").alias("_of"), F.explode(F.arrays_zip("_m.rare", "_m.times", "_m.spelled")).alias("_w"))
+    met = asked.join(rare_words, F.col("_w.rare") == F.col("key"))
+    chance = vocabulary.log_chance_column(F.greatest(F.col("n") - F.col("_w.times"), F.lit(0)), F.col("_w.spelled"))
+    costs = met.groupBy("_of").agg(F.sum(-chance * F.col("_w.times")).alias("_cost"))
+    totals = [F.col("_m.of_symbols"), F.col("_m.of_words") + F.coalesce("_cost", F.lit(0.0))]
+    means = [total / F.nullif(F.col(n), F.lit(0.0)) for total, n in zip(totals, ["_m.symbols", "_m.words"], strict=True)]
+    rows = rows.join(costs, F.col("_row") == F.col("_of"), "left")
+    return rows.select(*others, *[f"_m.{c}" for c in Counts._fields], *[m.alias(c) for m, c in zip(means, PERPLEXITIES, strict=True)])
 
 
 def with_base_rule(rows: DataFrame) -> DataFrame:
@@ -91,33 +110,44 @@ def with_base_rule(rows: DataFrame) -> DataFrame:
 
 
 def bands(rows: DataFrame, lang_col: str, reach: float = REACH) -> DataFrame:
-    """(lang, middle, lower, upper) from the documents that pass the base rule."""
-    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
+    """For each language the band (middle, lower, upper) of either perplexity, from the documents that pass the base rule."""
+
+    def band(measure: str) -> Column:
+        quartiles = F.percentile_approx(measure, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
+        low, middle, high = (quartiles[i] for i in range(3))
+        wide = reach * (high - low)
+        found = F.struct(middle.alias("middle"), (low - wide).alias("lower"), (high + wide).alias("upper"))
+        return F.when(high > low, found).alias(f"_{measure}")
+
     found = rows.where(~F.col("base_failed")).groupBy(F.col(lang_col).alias("_lang"))
-    found = found.agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCS)
-    low, middle, high = (F.col("q")[i] for i in range(3))
-    wide = reach * (high - low)
-    return found.where(high > low).select("_lang", middle.alias("_middle"), (low - wide).alias("_lower"), (high + wide).alias("_upper"))
+    return found.agg(*map(band, PERPLEXITIES), F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") >= LEAST_DOCS).drop("_docs")
 
 
 def judge(rows: DataFrame, ranges: DataFrame, lang_col: str) -> DataFrame:
     """Add ``kept`` to measured rows."""
-    rows = rows.join(checked_broadcast(ranges), F.col(lang_col).eqNullSafe(F.col("_lang")), "left")
     chars = F.col("n_words") + F.col("word_chars")
-    steadied = F.col("_middle") + (F.col("log_perplexity") - F.col("_middle")) * F.sqrt(chars / (chars + 3 * EVEN_AT))
-    inside = F.coalesce(steadied.between(F.col("_lower"), F.col("_upper")), F.lit(True))
-    return rows.withColumn("kept", ~F.col("base_failed") & inside).drop("_lang", "_middle", "_lower", "_upper")
+    steady = F.sqrt(chars / (chars + 3 * EVEN_AT))
+
+    def inside(measure: str) -> Column:
+        band = F.col(f"_{measure}")
+        steadied = band["middle"] + (F.col(measure) - band["middle"]) * steady
+        return F.coalesce(steadied.between(band["lower"], band["upper"]), F.lit(True))
+
+    judged = rows.join(checked_broadcast(ranges), F.col(lang_col).eqNullSafe(F.col("_lang")), "left")
+    judged = judged.withColumn("kept", ~F.col("base_failed") & inside(PERPLEXITIES[0]) & inside(PERPLEXITIES[1]))
+    return judged.select(*rows.columns, "kept")
 
 
-def apply_quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Every document's other columns with its counts, log-perplexity and verdict, without the text.
+def apply_quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", frequent: int = FREQUENT) -> DataFrame:
+    """Every document's other columns with its counts, log-perplexities and verdict, without the text.
 
     The texts are read twice: to count the model, and to measure. The measures are checkpointed, so
-    the bands and the verdicts share them.
+    the bands and the verdicts share them. ``frequent`` bounds the words that every task gets; it
+    doesn't change the result.
     """
     docs = docs.drop(*NEW)
-    model = fit_language_model(docs.select(text_col))
-    rows = checkpoint(with_base_rule(measured(docs, model, text_col).drop(text_col)))
+    fitted = fit_language_model(docs.select(text_col), frequent)
+    rows = checkpoint(with_base_rule(measured(docs, fitted, text_col)))
     return judge(rows, bands(rows, lang_col), lang_col)
 
 
