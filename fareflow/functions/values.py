@@ -58,6 +58,14 @@ def double_text(c: str | Column) -> Column:
     return F.when(plain.contains("E") & as_decimal.isNotNull(), stripped).otherwise(plain)
 
 
+def duration_minutes(c: str | Column) -> Column:
+    """The minutes of an ISO-8601 duration of days, hours and minutes (``P1DT2H5M``); NULL for other text."""
+    c = trimmed(c)
+    part = lambda unit: F.coalesce(F.regexp_extract(c, rf"(\d+){unit}", 1).try_cast("long"), F.lit(0))
+    total = part("D") * 1440 + part("H") * 60 + part("M")
+    return F.when(c.rlike(r"^P(\d+D)?(T(\d+H)?(\d+M)?)?$"), total)
+
+
 def category_text(c: str | Column, dtype: T.DataType) -> Column:
     """The model category of a value: text as stored, a date as YYYY-MM-DD, a boolean as
     'True' / 'False', an integer without a point, a double as :func:`double_text`; NULL is

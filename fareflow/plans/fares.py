@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareflow.config import table_path, warehouse_root
-from fareflow.operators import fares, traffic
+from fareflow.config import run_folder, table_path, warehouse_root
+from fareflow.operators import fares, forecast, traffic
+from fareflow.operators.lineage import checkpoint
 from fareflow.plans import inputs
 from fareflow.schemas import FARE_CALENDAR
 from fareflow.sources.files import append_table, read_table
 
+# Fares found before this date train the forecast; those of later searches are forecast.
+FORECAST_FROM = "2025-08-01"
+
 # DuckDB: endpoint traffic per airport code.
 TRAFFIC_SQL = """
 SELECT airport_code, count(*) AS traffic FROM (
@@ -207,3 +212,17 @@ def fare_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_transfer_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that two separately bought tickets make possible, or cheaper than any single ticket."""
     return fares.self_transfer_fares(inputs.itineraries(spark, data_dir))
+
+
+def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every itinerary of the later searches will cost, learned from the fares before them.
+
+    The error of the forecasts, beside that of the median fare, is appended to ``fare_forecast_errors``.
+    """
+    path = run_folder(spark, "forecast")
+    daily = forecast.daily_fares(inputs.itineraries(spark, data_dir))
+    later = F.col("searchDate") >= F.lit(FORECAST_FROM).cast("date")
+    forecast.train_forecast(checkpoint(daily.where(~later)), path)
+    forecasts = checkpoint(forecast.forecast(spark, path, daily.where(later)))
+    append_table(forecast.forecast_errors(spark, path, forecasts), table_path(warehouse_root(spark), "fare_forecast_errors"))
+    return forecasts
