@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fareflow.functions.values import duration_minutes
 from fareflow.operators import choice, forecast, open_flights
 from fareflow.operators.ranking import ranking_quality
 from fareflow.plans import fares, inputs, ranking
@@ -74,3 +75,9 @@ def test_ranking_without_bookings_keeps_the_order(spark, tmp_path):
 def test_recommendations_are_the_same_in_many_blocks(spark, sf001, monkeypatch):
     monkeypatch.setattr(open_flights, "BLOCK_ROWS", 5)
     assert_same(ranking.recommend_open_itineraries(spark, sf001), duck(sf001), ranking.RECOMMEND_OPEN_ITINERARIES_SQL)
+
+
+def test_durations_in_minutes(spark):
+    cases = {"PT5H29M": 329, "P1DT2H5M": 1565, " PT45M ": 45, "P2D": 2880, "soon": None, "": None, None: None}
+    rows = spark.createDataFrame([(text,) for text in cases], "text string").select("text", duration_minutes("text")).collect()
+    assert dict(map(tuple, rows)) == cases
