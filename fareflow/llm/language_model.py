@@ -54,6 +54,8 @@ SYMBOLS = bytes(map(_symbol, range(256)))
 IN_WORD = np.array([0 < s < 29 or s >= 46 for s in range(1 << BITS)])
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BIT = np.uint64(1 << 63)
+# Odd factors, each of which puts the passages of a text in an order of its own.
+PASSAGES = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def keys_of(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -255,10 +257,30 @@ def fit_language_model(texts: DataFrame, frequent: int = FREQUENT) -> Fitted | N
     return Fitted(model, vocabulary, words.where(~often))
 
 
+def least_passages(of: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
+    """For each text the least hashes of its runs of three words, one for each of ``PASSAGES``.
+
+    Texts that share most runs share most of these. ``of`` is the text of each word, in order.
+    """
+    least = np.full((texts, len(PASSAGES)), np.iinfo(np.int64).max)
+    word = keys.view(np.uint64)
+    run = (word[:-2] * HASH_BASE + word[1:-1]) * HASH_BASE + word[2:]
+    whole = of[2:] == of[:-2]
+    run, of = run[whole], of[2:][whole]
+    if len(run):
+        begins = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+        run ^= run >> np.uint64(32)
+        for n, factor in enumerate(PASSAGES):
+            mixed = run * factor
+            mixed = (mixed ^ mixed >> np.uint64(29)) * HASH_BASE >> np.uint64(1)
+            least[of[begins], n] = np.minimum.reduceat(mixed, begins).astype(np.int64)
+    return least
+
+
 class Surprise(NamedTuple):
     """For each text: how many symbols and words it has, the negative log-probability of its symbols and of
-    its frequent words, and its rare words with how often it uses them and the mean log-probability of
-    their spelling."""
+    its frequent words, its rare words with how often it uses them and the mean log-probability of
+    their spelling, and its least passages."""
 
     symbols: np.ndarray
     words: np.ndarray
@@ -267,12 +289,14 @@ class Surprise(NamedTuple):
     rare: list[np.ndarray]
     times: list[np.ndarray]
     spelled: list[np.ndarray]
+    passages: list[np.ndarray]
 
 
 def surprise(model: LanguageModel, vocabulary: Vocabulary, texts: list[str | None]) -> Surprise:
     """Measure the texts. Blocks of a very long text are measured as if they were texts of their own."""
     number, used, of_symbols, of_words = np.zeros((4, len(texts)))
     rare = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    passages = np.full((len(texts), len(PASSAGES)), np.iinfo(np.int64).max)
     for text, keys in keys_of(texts):
         chance = model.log_chance(keys).astype(np.float64)
         number += np.bincount(text, minlength=len(texts))
@@ -282,6 +306,7 @@ def surprise(model: LanguageModel, vocabulary: Vocabulary, texts: list[str | Non
             spelled = np.add.reduceat(chance[words.symbols], words.begins)
             of = text[words.symbols[words.begins]]
             used += np.bincount(of, minlength=len(texts))
+            passages = np.minimum(passages, least_passages(of, words.keys, len(texts)))
             # One group for each word of each text.
             group = words.keys.view(np.uint64) * (2 * of.astype(np.uint64) + np.uint64(1)) + of.astype(np.uint64)
             _, first, member, times = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
@@ -294,4 +319,4 @@ def surprise(model: LanguageModel, vocabulary: Vocabulary, texts: list[str | Non
     of, *columns = map(np.concatenate, rare)
     order = np.argsort(of, kind="stable")
     ends = np.cumsum(np.bincount(of, minlength=len(texts)))[:-1]
-    return Surprise(number, used, of_symbols, of_words, *(np.split(column[order], ends) for column in columns))
+    return Surprise(number, used, of_symbols, of_words, *(np.split(column[order], ends) for column in columns), list(passages))

@@ -7,11 +7,13 @@ documents' log-perplexities, and documents beyond its lower end (monotonous text
 (noise) are rejected.
 
 A band reaches the same multiple of the quartile distance beyond either quartile, so it follows the
-bulk of a language and not its outliers. Short texts have uneven perplexities, so the distance from the
+bulk of a language and not its outliers. Copies and near copies count once, or a large group of them would
+set the band. As the model has counted each copy, they look more regular than other texts: the lower end
+moves down to where it is with every copy counted, so that they aren't taken for monotonous. Short texts have uneven perplexities, so the distance from the
 middle is first reduced for them.
 
 Defined results: a null text has no words and fails the base rule; a null language is a language of its
-own; a language with few documents, or of one perplexity only, rejects none beyond the base rule;
+own; a language with few documents rejects none beyond the base rule;
 repeated rows are judged each; all columns stay, except that columns with the new names are replaced.
 """
 
@@ -40,8 +42,10 @@ LEAST_DOCS = 20
 # Texts of so many characters have about twice the spread of long ones.
 EVEN_AT = 200
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-SURPRISE = "symbols double, words double, of_symbols double, of_words double, rare array<long>, times array<long>, spelled array<double>"
+SURPRISE = "symbols double, words double, of_symbols double, of_words double, rare array<long>, times array<long>, spelled array<double>, passages array<long>"
 PERPLEXITIES = ["log_perplexity", "word_log_perplexity"]
+# Quartile distances count as so much at least; languages of varied texts have about twice as much.
+LEAST_DISTANCE = {"log_perplexity": 0.015, "word_log_perplexity": 0.2}
 NEW = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *PERPLEXITIES, "base_failed", "kept"]
 
 
@@ -85,7 +89,7 @@ def measured(docs: DataFrame, fitted: Fitted | None, text_col: str) -> DataFrame
     others = [c for c in docs.columns if c != text_col]
     if fitted is None:
         zeros = [F.lit(0).cast("long").alias(c) for c in Counts._fields]
-        return docs.select(*others, *zeros, *[F.lit(None).cast("double").alias(c) for c in PERPLEXITIES])
+        return docs.select(*others, *zeros, *[F.lit(None).cast("double").alias(c) for c in PERPLEXITIES], F.lit(None).cast("array<long>").alias("_passages"))
     model, vocabulary, rare_words = fitted
 
     @F.pandas_udf(f"{COUNTS}, {SURPRISE}")
@@ -101,7 +105,8 @@ def measured(docs: DataFrame, fitted: Fitted | None, text_col: str) -> DataFrame
     totals = [F.col("_m.of_symbols"), F.col("_m.of_words") + F.coalesce("_cost", F.lit(0.0))]
     means = [total / F.nullif(F.col(n), F.lit(0.0)) for total, n in zip(totals, ["_m.symbols", "_m.words"], strict=True)]
     rows = rows.join(costs, F.col("_row") == F.col("_of"), "left")
-    return rows.select(*others, *[f"_m.{c}" for c in Counts._fields], *[m.alias(c) for m, c in zip(means, PERPLEXITIES, strict=True)])
+    perplexities = [m.alias(c) for m, c in zip(means, PERPLEXITIES, strict=True)]
+    return rows.select(*others, *[f"_m.{c}" for c in Counts._fields], *perplexities, F.col("_m.passages").alias("_passages"))
 
 
 def with_base_rule(rows: DataFrame) -> DataFrame:
@@ -109,18 +114,41 @@ def with_base_rule(rows: DataFrame) -> DataFrame:
     return rows.withColumn("base_failed", few | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
+def one_of_each(rows: DataFrame, lang_col: str) -> DataFrame:
+    """One row for each group of copies or near copies in a language.
+
+    Near copies share most runs of words, so nearly all of them agree in one least passage or the other.
+    """
+    for key, other in ((0, 1), (1, 0)):
+        first = F.min(F.struct(F.col("_passages")[other], "_passages", *PERPLEXITIES)).alias("_first")
+        rows = rows.groupBy(lang_col, F.col("_passages")[key]).agg(first).select(lang_col, "_first._passages", *[f"_first.{c}" for c in PERPLEXITIES])
+    return rows
+
+
 def bands(rows: DataFrame, lang_col: str, reach: float = REACH) -> DataFrame:
-    """For each language the band (middle, lower, upper) of either perplexity, from the documents that pass the base rule."""
+    """For each language the band (middle, lower, upper) of either perplexity, from the documents that pass the base rule.
+
+    Copies and near copies count once, but the lower end is that of all documents if this is lower.
+    """
 
     def band(measure: str) -> Column:
         quartiles = F.percentile_approx(measure, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
         low, middle, high = (quartiles[i] for i in range(3))
-        wide = reach * (high - low)
-        found = F.struct(middle.alias("middle"), (low - wide).alias("lower"), (high + wide).alias("upper"))
-        return F.when(high > low, found).alias(f"_{measure}")
+        wide = reach * F.greatest(high - low, F.lit(LEAST_DISTANCE[measure]))
+        return F.struct(middle.alias("middle"), (low - wide).alias("lower"), (high + wide).alias("upper")).alias(measure)
+
+    passed = rows.where(~F.col("base_failed")).select(lang_col, "_passages", *PERPLEXITIES)
+    def ranges(of: DataFrame, once: bool) -> DataFrame:
+        found = of.groupBy(F.col(lang_col).alias("_lang")).agg(*map(band, PERPLEXITIES), F.count(F.lit(1)).alias("_docs"))
+        return found.withColumn("_once", F.lit(once))
+
+    def joint(measure: str) -> Column:
+        middle, upper = (F.max_by(f"{measure}.{end}", "_once").alias(end) for end in ("middle", "upper"))
+        return F.struct(middle, F.min(f"{measure}.lower").alias("lower"), upper).alias(f"_{measure}")
 
-    found = rows.where(~F.col("base_failed")).groupBy(F.col(lang_col).alias("_lang"))
-    return found.agg(*map(band, PERPLEXITIES), F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") >= LEAST_DOCS).drop("_docs")
+    both = ranges(passed, False).union(ranges(one_of_each(passed, lang_col), True))
+    both = both.groupBy("_lang").agg(*map(joint, PERPLEXITIES), F.max("_docs").alias("_docs"))
+    return both.where(F.col("_docs") >= LEAST_DOCS).drop("_docs")
 
 
 def judge(rows: DataFrame, ranges: DataFrame, lang_col: str) -> DataFrame:
@@ -135,7 +163,7 @@ def judge(rows: DataFrame, ranges: DataFrame, lang_col: str) -> DataFrame:
 
     judged = rows.join(checked_broadcast(ranges), F.col(lang_col).eqNullSafe(F.col("_lang")), "left")
     judged = judged.withColumn("kept", ~F.col("base_failed") & inside(PERPLEXITIES[0]) & inside(PERPLEXITIES[1]))
-    return judged.select(*rows.columns, "kept")
+    return judged.select(*[c for c in rows.columns if c != "_passages"], "kept")
 
 
 def apply_quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", frequent: int = FREQUENT) -> DataFrame:

@@ -170,6 +170,25 @@ def test_quality_rules(docs):
     assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == ([8, 9] if docs.count() else [])
 
 
+@pytest.mark.parametrize("changed", [0, 2])
+def test_copies_do_not_set_the_quality_bands(spark, changed):
+    """Over half of the texts are copies of one, with ``changed`` words replaced. All texts are made up."""
+    rng = np.random.default_rng(4)
+    known = ["".join(rng.choice(list("aeiounrstl"), rng.integers(3, 9))) for _ in range(400)]
+    write = lambda: rng.choice(known, 150).tolist()
+    copied, texts = write(), [write() for _ in range(120)]
+    for _ in range(200):
+        copy = list(copied)
+        for at in rng.integers(0, 150, changed):
+            copy[at] = rng.choice(known)
+        texts.append(copy)
+    noise = ["".join(rng.choice(list("qxzjkvwy#$%&"), 7)) for _ in range(150)]
+    rows = [(n, " ".join(t), "en") for n, t in enumerate([*texts, noise])]
+    kept = {r["doc_id"] for r in quality_rules.apply_quality_rules(make(spark, rows)).where("kept").collect()}
+    assert len(kept & set(range(120))) >= 117 and len(kept & set(range(120, 320))) >= 195
+    assert 320 not in kept
+
+
 def test_quality_and_toxicity_scores(spark, docs):
     labels = spark.createDataFrame([(4, 1, 1), (5, 1, 1), (6, 0, 0), (7, 0, None), (99, 1, 1), (8, 0, 0)], "doc_id long, quality int, toxic int")
     for marks in (labels, labels.where("false")):
