@@ -5,13 +5,14 @@ small vector. A text is the mean of the vectors of all its n-grams; a linear sof
 mean into two class probabilities. Vectors and softmax are trained together in numpy. A misspelling
 that was never seen shares most n-grams, and so most of the evidence, with the words it imitates.
 
-Training takes a bounded sample of the labelled rows, whole texts of either class. As the softmax is
+Training takes a bounded sample of the labelled rows, whole texts of either class. Each language gets
+its share of a class or an equal part, whichever is more, so that rare ones are learnt too. As the softmax is
 linear, scoring needs one number per bucket, the product of its vector with the difference of the
 class weights, and reads every n-gram of every text.
 
 Defined results: a null text counts as empty; a text without n-grams has the score of the bias
 alone; null labels, and labels without a document, are ignored; if a class has no row every
-score is 0; columns of the documents don't matter except the text.
+score is 0; a null language is a language of its own; other columns of the documents don't matter.
 """
 
 from __future__ import annotations
@@ -21,18 +22,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.operators.joins import checked_broadcast
+from fareflow.operators.lineage import checkpoint
 
 BUCKET_BITS = 18
 SIZES = (4, 5, 6)
 WIDTH = 8
-# At most about so many labelled rows of each class are taken for training.
+# About so many labelled rows of each class are taken for training, and up to as many again from rare languages.
 ROWS_PER_CLASS = 2000
 # Buckets take part if the classes differ by so many standard errors; the rest would only be learnt by heart.
-STANDARD_ERRORS = 4.5
+STANDARD_ERRORS = 2.5
 STEPS = 200
 RATE = 0.03
 DECAY = 1e-3
@@ -147,16 +149,20 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    lang_col: str = "lang",
     rows_per_class: int = ROWS_PER_CLASS,
 ) -> Model | None:
-    """Train on at most about ``rows_per_class`` documents of each class, chosen by a hash of their id."""
+    """Train on about ``rows_per_class`` documents of each class, at most twice as many, chosen by a hash of their id."""
     marks = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
-    of_class = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
-    chance = F.lit(0.0)
-    for label, number in of_class.items():
-        chance = F.when(F.col("label") == label, min(1.0, rows_per_class / number)).otherwise(chance)
-    drawn = F.pmod(F.xxhash64(F.lit(SEED), id_col), F.lit(1 << 20)) < chance * (1 << 20)
-    sample = docs.select(id_col, F.col(text_col).alias("text")).join(checked_broadcast(marks.where(drawn)), id_col)
+    marked = checkpoint(docs.select(id_col, F.col(lang_col).alias("_lang")).join(marks, id_col))
+    sizes = marked.groupBy(F.col("label").alias("_label"), F.col("_lang").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
+    number, languages = F.sum("_rows").over(Window.partitionBy("_label")), F.count("_rows").over(Window.partitionBy("_label"))
+    chances = sizes.select("_label", "_of", (rows_per_class / F.least(number, F.col("_rows") * languages)).alias("_chance"))
+    same = (F.col("label") == F.col("_label")) & F.col("_lang").eqNullSafe(F.col("_of"))
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), id_col), F.lit(1 << 20)) < F.col("_chance") * (1 << 20)
+    # Checkpointed, so that its size is known: it is bounded, and the texts stay where they are.
+    chosen = checkpoint(marked.join(F.broadcast(chances), same).where(drawn).select(id_col, "label").distinct())
+    sample = docs.select(id_col, F.col(text_col).alias("text")).join(checked_broadcast(chosen), id_col)
     rows = sample.select("text", "label", id_col).toPandas().sort_values(id_col, kind="stable")
     return train(rows["text"].tolist(), rows["label"].to_numpy(np.int64))
 
