@@ -36,7 +36,7 @@ WHITE = b" \t\n\x0b\x0c\r"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 # How many quartile distances a band reaches beyond the quartiles.
-REACH = 2.5
+REACH = 2.0
 # A language needs so many documents for a band.
 LEAST_DOCS = 20
 # Texts of so many characters have about twice the spread of long ones.
