@@ -25,6 +25,7 @@ import base64
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,13 +37,17 @@ from fareflow.operators.numbering import number_rows
 
 # How byte-level BPE splits a text before merging; runs are taken whole, so nothing is tried twice.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# One token wherever a text holds it; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
 PIECE_SCHEMA = "array<struct<start: long, length: int, ids_crc32: long>>"
 
 
 def encoder(ranks: bytes):
     """A function from a text to its token ids, for the content of a byte-level BPE rank file."""
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+    special = {END_OF_TEXT: max(merges.values()) + 1}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def cut(n: int, size: int) -> list[tuple[int, int]]:

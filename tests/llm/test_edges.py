@@ -2,10 +2,12 @@
 and further columns whose names clash with those that the operators use. All texts are made up."""
 
 import json
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fareflow.llm import (
     decontamination,
@@ -142,6 +144,13 @@ def test_packing(docs):
     assert all(r["length"] == 1 for r in found if r["doc_id"] in (1, 2))
 
 
+def test_end_of_text_inside_a_text_is_one_token():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(jobs.tokenizer_ranks())
+    for text in ("one<|endoftext|>two", " <|endoftext|> <|endoftext|>\n", "<|endoftext", "plain"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("counts", [{}, {1024: 3}, {1: 5000}, {513: 7, 511: 7}, {600: 4, 400: 2, 24: 2, 300: 3, 124: 3}, {342: 9, 341: 9}])
 def test_bin_completion_reaches_the_bound(counts):
     plan = packing.bin_completion(counts, 1024)
