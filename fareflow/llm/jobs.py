@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareflow.config import run_folder
 from fareflow.llm import (
     decontamination,
+    importance,
     line_dedup,
     near_duplicates,
     packing,
@@ -162,3 +163,10 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def target_like_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark texts, ranked, and the score of all others."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    ranked = importance.rank_draws(docs, table(spark, data_dir, "benchmark"), percent=10)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
