@@ -165,3 +165,46 @@ def target_draws(docs, target, percent=10, min_words=20, buckets=10_000, longest
     able = sorted((i for i, (n, _) in found.items() if n >= min_words), key=lambda i: (-out[i][2], i))
     ranks = {i: n for n, i in enumerate(able[: len(able) * percent // 100], 1)}
     return {i: (*measures, ranks.get(i)) for i, measures in out.items()}
+
+
+def repair(rows):
+    """rows: (turn, role, text) of one conversation. (faults and costs, audit, repaired turns), by trying every edit."""
+    rows = sorted(((t is not None, t or 0, r or "", x or "") for t, r, x in rows))
+    turns = {t for known, t, _, _ in rows if known}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    faults = []
+    for i, (_, _, role, text) in enumerate(rows):
+        bare = text.strip(WHITE)
+        seen = any((r, x) == (role, text) for _, _, r, x in rows[:i])
+        faults.append("blank" if not bare else "duplicate" if seen else "truncated" if bare[-1] not in ".!?" else "")
+    roles = [role[:1] for _, _, role, _ in rows]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(roles, roles[1:]))
+
+    best = {(len(rows), s): (0, "", []) for s in ("", "a")}
+    after = {"": "u", "s": "u", "u": "a", "a": "u"}
+    for i in range(len(rows), -1, -1):
+        if i < len(rows):
+            _, _, role, text = rows[i]
+            for s in after:
+                found = []
+
+                def edit(letter, cost, state, turn, i=i, found=found):
+                    if (i + 1, state) in best:
+                        c, audit, rest = best[i + 1, state]
+                        found.append((c + cost, letter + audit, turn + rest))
+
+                edit("D", 3, s, [])
+                if faults[i] in ("", "truncated"):
+                    extra = int(faults[i] == "truncated")
+                    if role[:1] == after[s] or (s == "" and role[:1] == "s"):
+                        edit("K", extra, role[:1], [(role, text)])
+                    edit("R", 2 + extra, after[s], [({"u": "user", "a": "assistant"}[after[s]], text)])
+                best[i, s] = min(found)
+        for _ in range(3):
+            for s, due in after.items():
+                if (i, due) in best:
+                    c, audit, rest = best[i, due]
+                    put = (c + 2, "I" + audit, [({"u": "user", "a": "assistant"}[due], ""), *rest])
+                    best[i, s] = min(best.get((i, s), put), put)
+    cost, audit, repaired = best[0, ""]
+    return (gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost), audit, repaired
