@@ -18,6 +18,7 @@ from fareflow.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    page_text,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -170,3 +171,9 @@ def target_like_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     ranked = importance.rank_draws(docs, table(spark, data_dir, "benchmark"), percent=10)
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
