@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.constants import LEG_SEPARATOR_RE
-from fareflow.functions.values import double_text, is_valid_fare
+from fareflow.functions.values import double_text, is_blank, is_valid_fare
 from fareflow.operators.traffic import routes_between_top_airports
 
 ROUTE_DAY = ["startingAirport", "destinationAirport", "flightDate"]
@@ -159,7 +159,7 @@ def self_transfer_fares(itins: DataFrame) -> DataFrame:
         times("segmentsArrivalTimeEpochSeconds", -1).alias("arrives"),
     )
     cheapest = F.min("totalFare")
-    named = (F.trim("start_airport") != "") & (F.trim("dest_airport") != "")
+    named = ~is_blank("start_airport") & ~is_blank("dest_airport")
     first = tickets.where(named & F.col("arrives").isNotNull()).groupBy("start_airport", F.col("dest_airport").alias("via_airport"), "date", "arrives")
     second = tickets.where(named & F.col("departs").isNotNull()).groupBy(F.col("start_airport").alias("via_airport"), "dest_airport", "departs")
     opens = F.floor((F.col("arrives") + shortest) / slot)

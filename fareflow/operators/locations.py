@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.operators.joins import checked_broadcast
-from fareflow.operators.numbering import number_rows
+from fareflow.operators.numbering import assign_surrogate_keys
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -145,14 +145,22 @@ def incoming_cities(cities: DataFrame) -> DataFrame:
     )
 
 
-def upsert_cities(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Get-or-create cities by exact name: existing rows and ids never change; new names get
-    ids after the current maximum, in binary name order. Running it again adds nothing."""
-    new = incoming.join(existing.select("city_name"), "city_name", "left_anti")
+CITY_COLUMNS = ["city_id", "city_name", "city_code", "latitude", "longitude"]
+
+
+def new_cities(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming cities whose exact name (or lack of one) isn't there yet, with ids after the
+    current maximum, in binary name order."""
+    known = existing.select(F.col("city_name").alias("_known"))
+    new = incoming.join(known, F.col("city_name").eqNullSafe(F.col("_known")), "left_anti")
     top = existing.agg(F.max("city_id")).first()[0]
-    numbered = number_rows(new, [F.col("city_name").asc()], "city_id", start=(top or 0) + 1)
-    cols = ["city_id", "city_name", "city_code", "latitude", "longitude"]
-    return existing.select(*cols).unionByName(numbered.select(*cols))
+    return assign_surrogate_keys(new, top, [F.col("city_name").asc()], "city_id").select(*CITY_COLUMNS)
+
+
+def upsert_cities(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Get-or-create cities by exact name: existing rows and ids never change, and running it
+    again adds nothing."""
+    return existing.select(*CITY_COLUMNS).unionByName(new_cities(existing, incoming))
 
 
 def build_airport_info(cities_resolved: DataFrame, airports: DataFrame, city_table: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.config import run_folder, table_path, warehouse_root
+from fareflow.config import run_folder, table_path
 from fareflow.operators import legs
 from fareflow.operators import locations as loc
 from fareflow.plans import inputs
 from fareflow.plans.legs import export_airport_codes
 from fareflow.schemas import AIRPORT_INFO, CITY_INFO
-from fareflow.sources.files import append_table, read_table
+from fareflow.sources.files import append_table, path_exists, read_table
 
 _LATEST_SQL = """
 SELECT keyword, data[1] AS m FROM (
@@ -156,9 +156,10 @@ def load_airport_info(
     """The airport loader.
 
     Exports the leg airport codes and reads them back by header name, resolves them through
-    the airport and city lookups, writes the merged city table (new cities only added),
-    appends the airports with their city's id and coordinates, and reports the codes that
-    failed with their step. Returns (airports appended, merged cities, unresolved codes).
+    the airport and city lookups, appends the cities that are new to the warehouse's city table
+    (which starts as ``existing_cities`` and carries over from load to load), appends the
+    airports with their city's id and coordinates, and reports the codes that failed with
+    their step. Returns (airports appended, the city table, unresolved codes).
     """
     spark = itins.sparkSession
     exported = export_airport_codes(itins, export_path)
@@ -167,10 +168,11 @@ def load_airport_info(
     ).distinct()
     airports = loc.resolve_airports(codes, responses)
     cities = loc.resolve_cities(airports, responses)
-    merged = loc.upsert_cities(existing_cities, loc.incoming_cities(cities))
     city_path = table_path(warehouse, "city_info")
-    city_load = append_table(merged, city_path)
-    city_table = read_table(spark, city_path, CITY_INFO, city_load)
+    if not path_exists(spark, city_path):
+        append_table(existing_cities.select(*loc.CITY_COLUMNS), city_path)
+    append_table(loc.new_cities(read_table(spark, city_path, CITY_INFO), loc.incoming_cities(cities)), city_path)
+    city_table = read_table(spark, city_path, CITY_INFO)
     info = loc.build_airport_info(cities, airports, city_table)
     airport_path = table_path(warehouse, "airport_info")
     airport_load = append_table(info, airport_path)
@@ -184,11 +186,12 @@ def load_airport_info(
 
 
 def airport_info_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the airports of a data folder into tables of their own, beginning with its city table."""
     loaded, _, _ = load_airport_info(
         inputs.itineraries(spark, data_dir),
         inputs.location_responses(spark, data_dir),
         inputs.city_info(spark, data_dir),
-        warehouse_root(spark),
+        run_folder(spark, "airport_tables"),
         run_folder(spark, "airport_codes_csv"),
     )
     return loaded

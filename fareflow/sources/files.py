@@ -29,6 +29,13 @@ def read_csv_columns(spark: SparkSession, path: str, columns: list[str]) -> Data
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def new_load_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"load-{stamp}-{uuid.uuid4().hex[:8]}"

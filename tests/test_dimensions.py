@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fareflow.operators import dimensions, locations
+from fareflow.plans import inputs
 from fareflow.plans.legs import export_aircraft_types, export_airlines
+from fareflow.plans.locations import load_airport_info
 from fareflow.schemas import CITY_INFO
 from tests import rows as R
 
@@ -84,6 +86,23 @@ def test_city_upsert_is_idempotent_and_shared(spark):
     assert {(r["requested_code"], r["city_id"], r["latitude"]) for r in info} == {("JFK", 8, 40.71), ("LGA", 8, 40.71)}
 
 
+def test_nameless_city_is_added_once(spark):
+    existing = spark.createDataFrame([(7, "BOSTON", "BOS", 42.3, -71.0)], CITY_INFO)
+    incoming = existing.drop("city_id").union(existing.select(F.lit(None), "city_code", "latitude", "longitude"))
+    once = locations.upsert_cities(existing, incoming)
+    assert [r["city_id"] for r in locations.upsert_cities(once, incoming).orderBy("city_id").collect()] == [7, 8]
+
+
+def test_city_table_carries_over_between_loads(spark, odd, tmp_path):
+    load = lambda n, cities: load_airport_info(
+        inputs.itineraries(spark, odd), inputs.location_responses(spark, odd), cities, str(tmp_path / "tables"), str(tmp_path / f"codes-{n}")
+    )
+    cities = inputs.city_info(spark, odd)
+    first = [sorted(map(tuple, df.collect()), key=str) for df in load(1, cities)]
+    again = [sorted(map(tuple, df.collect()), key=str) for df in load(2, cities.where("false"))]
+    assert first == again and len(first[1]) > cities.count()
+
+
 def test_flatten_defaults(spark):
     resp = R.responses(spark, [(1, "AAA", "AIRPORT", 200, T0, [match(None, None, "C", None, None)]),
                                (2, "C", "CITY", 200, T0, [match("C", None, "C", None, None, None)])])
