@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.text import ascii_lower
 from fareflow.operators.joins import broadcast_rows, checked_broadcast
+from fareflow.operators.lineage import checkpoint
 
 # After the first "://": the host up to / ? # or the end, then the path up to ? # or the end.
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -98,7 +99,8 @@ def judge_urls(
         asked = asked.withColumn("_salt", F.pmod(F.xxhash64("host", "path"), F.lit(SALTS)).cast("int"))
         keys.append("_salt")
     hits = asked.join(small, keys).where(F.col("_digest") == F.col("_rule_digest"))
-    best = hits.groupBy("host", "path").agg(F.max(F.struct(F.length("_rule"), "_rule", "_v")).alias("_best"))
+    # Checkpointed, so that the join may split the pages of a frequent address.
+    best = checkpoint(hits.groupBy("host", "path").agg(F.max(F.struct(F.length("_rule"), "_rule", "_v")).alias("_best")))
     return (
         pages.join(best, ["host", "path"], "left")
         .withColumn("rule", F.col("_best._rule"))
