@@ -146,9 +146,10 @@ def without_plus(seen: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
 def fit_tagger(
     docs: DataFrame, text_col: str = "text", most_docs: int = SAMPLE_DOCS, most_windows: int = SAMPLE_WINDOWS
 ) -> Tagger | None:
-    """Train on at most ``most_windows`` windows of about ``most_docs`` documents, labelled by the patterns.
+    """Train on at most ``most_windows`` different windows of about ``most_docs`` documents, labelled by the patterns.
 
-    Documents are drawn by a hash of their text, so the sample is as large for any corpus.
+    Documents are drawn by a hash of their text, so the sample is as large for any corpus. Copies of a text,
+    and equal windows of different texts, count once.
 
     The patterns' check digits are left out of the labels: a network learns shapes, not sums.
     """
@@ -166,8 +167,10 @@ def fit_tagger(
         return texts.map(one)
 
     share = min(1.0, most_docs / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64(F.lit(SEED), text_col), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = drawn.select(F.explode(labelled(text_col)).alias("w")).select("w.*")
+    digest = F.xxhash64(F.lit(SEED), text_col)
+    drawn = docs.where(F.pmod(digest, F.lit(1 << 30)) < int(share * (1 << 30)))
+    drawn = drawn.groupBy(digest.alias("_digest")).agg(F.any_value(text_col).alias("_text"))
+    rows = drawn.select(F.explode(labelled("_text")).alias("w")).select("w.*").distinct()
     rows = rows.orderBy(F.xxhash64("codes"), "codes", "tags").limit(most_windows).toPandas()
     if rows.empty:
         return None
