@@ -13,8 +13,7 @@ moves down to where it is with every copy counted, so that they aren't taken for
 middle is first reduced for them.
 
 Defined results: a null text has no words and fails the base rule; a null language is a language of its
-own; a language with few documents rejects none beyond the base rule;
-repeated rows are judged each; all columns stay, except that columns with the new names are replaced.
+own; a language with one or two documents that pass the base rule keeps them; repeated rows are judged each; all columns stay, except that columns with the new names are replaced.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 # How many quartile distances a band reaches beyond the quartiles.
 REACH = 2.0
-# A language needs so many documents for a band.
-LEAST_DOCS = 20
+# With so many documents in a language its bands reach twice as far as with very many.
+UNSURE_AT = 5
 # Texts of so many characters have about twice the spread of long ones.
 EVEN_AT = 200
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -128,18 +127,20 @@ def one_of_each(rows: DataFrame, lang_col: str) -> DataFrame:
 def bands(rows: DataFrame, lang_col: str, reach: float = REACH) -> DataFrame:
     """For each language the band (middle, lower, upper) of either perplexity, from the documents that pass the base rule.
 
-    Copies and near copies count once, but the lower end is that of all documents if this is lower.
+    Copies and near copies count once, but the lower end is that of all documents if this is lower. Few
+    documents tell less about their language, so their band is wider; no count of documents is a limit.
     """
 
     def band(measure: str) -> Column:
         quartiles = F.percentile_approx(measure, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
         low, middle, high = (quartiles[i] for i in range(3))
-        wide = reach * F.greatest(high - low, F.lit(LEAST_DISTANCE[measure]))
+        wide = reach * (1 + UNSURE_AT / F.count(F.lit(1))) * F.greatest(high - low, F.lit(LEAST_DISTANCE[measure]))
         return F.struct(middle.alias("middle"), (low - wide).alias("lower"), (high + wide).alias("upper")).alias(measure)
 
     passed = rows.where(~F.col("base_failed")).select(lang_col, "_passages", *PERPLEXITIES)
+
     def ranges(of: DataFrame, once: bool) -> DataFrame:
-        found = of.groupBy(F.col(lang_col).alias("_lang")).agg(*map(band, PERPLEXITIES), F.count(F.lit(1)).alias("_docs"))
+        found = of.groupBy(F.col(lang_col).alias("_lang")).agg(*map(band, PERPLEXITIES))
         return found.withColumn("_once", F.lit(once))
 
     def joint(measure: str) -> Column:
@@ -147,8 +148,7 @@ def bands(rows: DataFrame, lang_col: str, reach: float = REACH) -> DataFrame:
         return F.struct(middle, F.min(f"{measure}.lower").alias("lower"), upper).alias(f"_{measure}")
 
     both = ranges(passed, False).union(ranges(one_of_each(passed, lang_col), True))
-    both = both.groupBy("_lang").agg(*map(joint, PERPLEXITIES), F.max("_docs").alias("_docs"))
-    return both.where(F.col("_docs") >= LEAST_DOCS).drop("_docs")
+    return both.groupBy("_lang").agg(*map(joint, PERPLEXITIES))
 
 
 def judge(rows: DataFrame, ranges: DataFrame, lang_col: str) -> DataFrame:
