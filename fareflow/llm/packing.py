@@ -22,10 +22,11 @@ called piece, start, length, ids_crc32, sequence_id and offset are replaced.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,12 +43,26 @@ END_OF_TEXT = "<|endoftext|>"
 PIECE_SCHEMA = "array<struct<start: long, length: int, ids_crc32: long>>"
 
 
+# The pattern would go back over a run of white space from its end, and fails on very long ones. Texts over this many
+# characters are therefore cut at such runs first, where the pattern cuts them too: before their last character.
+LONG = 100_000
+LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{1000,}+(?!\Z)")
+
+
+def stretches(text: str) -> list[str]:
+    """The parts of a text that can be encoded one by one."""
+    if len(text) <= LONG:
+        return [text]
+    cuts = [0, *(m.end() - 1 for m in LONG_RUN.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def encoder(ranks: bytes):
     """A function from a text to its token ids, for the content of a byte-level BPE rank file."""
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     special = {END_OF_TEXT: max(merges.values()) + 1}
     encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=special)
-    return partial(encoding.encode, allowed_special="all")
+    return lambda text: list(chain.from_iterable(encoding.encode(part, allowed_special="all") for part in stretches(text)))
 
 
 def cut(n: int, size: int) -> list[tuple[int, int]]:
@@ -72,28 +87,41 @@ def _pieces(ranks: bytes, size: int, end_id: int):
 
 
 def best_fit(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
-    """Best fit over lengths in descending order: fillings and how often each is used."""
-    left = dict(counts)
-    lengths = sorted(left)
-    plan = []
-    while lengths:
-        filling, room = [], size
-        used: dict[int, int] = {}
-        at = len(lengths)
-        while at:
-            n = lengths[at - 1]
-            take = min(room // n, left[n])
-            if take:
-                used[n] = take
-                filling += [n] * take
-                room -= take * n
-            at = min(at - 1, bisect_right(lengths, room))
-        times = min(left[n] // k for n, k in used.items())
-        plan.append((tuple(filling), times))
-        for n, k in used.items():
-            left[n] -= k * times
-        lengths = [n for n in lengths if left[n]]
-    return plan
+    """Best fit, longest pieces first: each goes where it leaves the least room. Fillings and how often each is used.
+
+    Sequences with the same content are filled together. The one that took a piece is the fullest for the
+    next, so it takes as many of a length as fit.
+    """
+    open_ones: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    rooms: list[int] = []
+
+    def put(filling: tuple[int, ...], times: int, room: int) -> None:
+        if room not in open_ones:
+            insort(rooms, room)
+        open_ones.setdefault(room, []).append((filling, times))
+
+    for n in sorted(counts, reverse=True):
+        left = counts[n]
+        while left:
+            at = bisect_left(rooms, n)
+            if at < len(rooms):
+                room = rooms[at]
+                filling, times = open_ones[room].pop()
+                if not open_ones[room]:
+                    del open_ones[room], rooms[at]
+            else:
+                room, filling, times = size, (), left
+            most = room // n
+            whole = min(times, left // most)
+            if whole:
+                put(filling + (n,) * most, whole, room - n * most)
+                left -= whole * most
+            if left and whole < times:
+                put(filling + (n,) * left, 1, room - n * left)
+                left, whole = 0, whole + 1
+            if filling and whole < times:
+                put(filling, times - whole, room)
+    return [found for room in rooms for found in open_ones[room]]
 
 
 def least_sequences(counts: dict[int, int], size: int) -> int:
@@ -113,6 +141,23 @@ def least_sequences(counts: dict[int, int], size: int) -> int:
     return best
 
 
+def dominates(filling: tuple[int, ...], other: tuple[int, ...]) -> bool:
+    """Whether the pieces of ``other`` fit into the places of ``filling``'s pieces, so that swapping them loses nothing.
+
+    Both are in descending order. Each piece takes the smallest place left that holds it; a filling may
+    dominate another without this being found.
+    """
+    places = sorted(filling)
+    for n in other:
+        at = bisect_left(places, n)
+        if at == len(places):
+            return False
+        rest = places.pop(at) - n
+        if rest:
+            insort(places, rest)
+    return True
+
+
 def fillings(left: dict[int, int], lengths: list[int], longest: int, size: int, most_waste: int, width: int) -> list[tuple[int, ...]]:
     """Fillings of a sequence around ``longest`` that none of the others found dominates.
 
@@ -151,8 +196,14 @@ def fillings(left: dict[int, int], lengths: list[int], longest: int, size: int,
                 add((longest, n), other)
         if len(found) >= 4 * width:
             break
-    # One piece in place of several that aren't longer together leaves the easier rest: it comes first.
-    return sorted(found, key=lambda f: (found[f], len(f), [-n for n in f]))[:width]
+    # Those that can dominate others come first: less waste, then fewer and longer pieces.
+    best: list[tuple[int, ...]] = []
+    for filling in sorted(found, key=lambda f: (found[f], len(f), [-n for n in f])):
+        if not any(dominates(b, filling) for b in best):
+            best.append(filling)
+            if len(best) == width:
+                break
+    return best
 
 
 def bin_completion(counts: dict[int, int], size: int, steps: int = 20_000, width: int = 4) -> list[tuple[tuple[int, ...], int]]:

@@ -151,6 +151,58 @@ def test_end_of_text_inside_a_text_is_one_token():
         assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_very_long_white_space_is_encoded(blank):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(jobs.tokenizer_ranks())
+    for text in (blank * 2_000_000 + "word", "a" + blank * 150_000 + " b\n" + blank * 5000, blank * 120_000 + "\x1c x" + blank * 999 + "."):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def plain_best_fit(pieces, size):
+    open_ones = []
+    for n in sorted(pieces, reverse=True):
+        fits = [s for s in open_ones if sum(s) + n <= size]
+        max(fits, key=sum).append(n) if fits else open_ones.append([n])
+    return sorted(map(sum, open_ones))
+
+
+def fewest_sequences(pieces, size):
+    """By trying every place for every piece."""
+    best = len(pieces)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(pieces):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= pieces[at]:
+                rest = list(rooms)
+                rest[rest.index(room)] -= pieces[at]
+                place(at + 1, rest)
+        place(at + 1, [*rooms, size - pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_equals_plain_versions():
+    assert sorted(packing.best_fit({60: 1, 50: 1, 45: 1, 5: 1}, 100)) == [((50, 45, 5), 1), ((60,), 1)]
+    assert packing.dominates((60, 30, 10), (60, 19, 10)) and packing.dominates((60, 40), (60, 30, 10))
+    assert not packing.dominates((60, 20, 20), (60, 30))
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        size = int(rng.integers(10, 60))
+        pieces = sorted((int(n) for n in rng.integers(1, size + 1, rng.integers(1, 10))), reverse=True)
+        counts = {n: pieces.count(n) for n in set(pieces)}
+        fitted = packing.best_fit(counts, size)
+        assert sorted(s for filling, times in fitted for s in [sum(filling)] * times) == plain_best_fit(pieces, size)
+        assert sum(times for _, times in packing.bin_completion(counts, size)) == fewest_sequences(pieces, size), (counts, size)
+
+
 @pytest.mark.parametrize("counts", [{}, {1024: 3}, {1: 5000}, {513: 7, 511: 7}, {600: 4, 400: 2, 24: 2, 300: 3, 124: 3}, {342: 9, 341: 9}])
 def test_bin_completion_reaches_the_bound(counts):
     plan = packing.bin_completion(counts, 1024)
@@ -179,6 +231,17 @@ def test_quality_rules(docs):
     assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == ([8, 9] if docs.count() else [])
 
 
+@pytest.mark.parametrize("count", [5, 19, 20, 40])
+def test_noise_is_rejected_in_small_languages_too(spark, count):
+    """The texts and the noise are made up."""
+    rng = np.random.default_rng(8)
+    known = ["".join(rng.choice(list("aeiounrstl"), rng.integers(3, 9))) for _ in range(300)]
+    noise = " ".join("".join(rng.choice(list("qxzjkvwy#$%&"), 7)) for _ in range(150))
+    rows = [(n, " ".join(rng.choice(known, 150)), "en") for n in range(count)]
+    kept = {r["doc_id"] for r in quality_rules.apply_quality_rules(make(spark, [*rows, (-1, noise, "en")])).where("kept").collect()}
+    assert kept == set(range(count))
+
+
 @pytest.mark.parametrize("changed", [0, 2])
 def test_copies_do_not_set_the_quality_bands(spark, changed):
     """Over half of the texts are copies of one, with ``changed`` words replaced. All texts are made up."""
@@ -267,6 +330,17 @@ def test_tagger_adds_numbers_without_a_plus_sign(spark):
     assert found["base_spans"] == [] and [s["kind"] for s in found["spans"]] == ["phone"]
 
 
+def test_copies_leave_room_for_other_windows(spark, monkeypatch):
+    """Phone numbers and words are made up."""
+    rng = np.random.default_rng(4)
+    word = lambda: "".join(rng.choice(list("abcdefghij"), 5))
+    text = lambda: " ".join(f"{word()} {word()} +1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)} {word()}" for _ in range(3))
+    seen = []
+    monkeypatch.setattr(personal_data, "train_tagger", lambda codes, *_: seen.append(codes))
+    personal_data.fit_tagger(make(spark, [(n, t, "en") for n, t in enumerate([text()] * 3000 + [text() for _ in range(1000)])]), most_windows=800)
+    assert len(np.unique(seen[0], axis=0)) >= 800
+
+
 def test_sharding(spark, docs, tmp_path):
     slotted = sharding.with_slots(docs)
     sizes = sharding.slot_bytes(slotted)
