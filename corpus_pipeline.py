@@ -6,11 +6,14 @@ of the documents table; the last returns where each piece of each document lies.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.config import run_folder
 from fareflow.llm import decontamination, jobs, line_dedup, near_duplicates, packing, quality_rules
+from fareflow.sources.files import delete_path, matching_paths
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +52,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table; each result is written and read again."""
-    out = run_folder(spark, "corpus")
-    docs = jobs.table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{out}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the documents table; each result is written and read again.
+
+    A run that is given the folder ``out`` of one that was stopped goes on after its last finished stage.
+    Each run writes to a subfolder of its own, and deletes its result of a stage once the next one is written.
+    """
+    out = out or run_folder(spark, "corpus")
+    own = f"{out}/{uuid.uuid4().hex[:12]}"
+    finished = ((n, paths) for n in range(len(STAGES), 0, -1) if (paths := matching_paths(spark, f"{out}/*/stage-{n}/_SUCCESS")))
+    done, found = next(finished, (0, []))
+    docs = spark.read.parquet(found[0].removesuffix("/_SUCCESS")) if done else jobs.table(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES[done:], done + 1):
+        stage(spark, docs, sf_dir).write.parquet(f"{own}/stage-{number}")
+        docs = spark.read.parquet(f"{own}/stage-{number}")
+        if number > done + 1:
+            delete_path(spark, f"{own}/stage-{number - 1}")
     return docs

@@ -29,11 +29,27 @@ def read_csv_columns(spark: SparkSession, path: str, columns: list[str]) -> Data
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
+def _store(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in any store that Spark reads."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    store, hpath = _store(spark, path)
+    return store.exists(hpath)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path fits a pattern with ``*``."""
+    store, hpath = _store(spark, pattern)
+    return [str(found.getPath()) for found in store.globStatus(hpath) or []]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what they wrote themselves in the same run."""
+    store, hpath = _store(spark, path)
+    store.delete(hpath, True)
 
 
 def new_load_id() -> str:
