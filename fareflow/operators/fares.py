@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.constants import LEG_SEPARATOR_RE
 from fareflow.functions.values import double_text, is_blank, is_valid_fare
+from fareflow.operators.asof import latest_before
 from fareflow.operators.traffic import routes_between_top_airports
 
 ROUTE_DAY = ["startingAirport", "destinationAirport", "flightDate"]
@@ -136,6 +137,26 @@ def fare_change_events(itins: DataFrame) -> DataFrame:
     )
 
 
+def fares_when_asked(requests: DataFrame, itins: DataFrame) -> DataFrame:
+    """Every ticket shown to a traveller with the latest fare that had landed for its route and day.
+
+    Retries of a request count once. Of fares landed at one moment the lowest counts. A departure date
+    that isn't written as YYYY-MM-DD matches none.
+    """
+    tickets = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", F.posexplode("candidate_tickets").alias("pos", "t"))
+    date = F.when(F.col("t.departureDate").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("t.departureDate").try_cast("date"))
+    tickets = tickets.select(
+        "request_id", "pos", F.col("t.offerId").alias("offerId"), F.col("t.totalFare").alias("asked_fare"),
+        F.col("t.startAirport").alias("start"), F.col("t.destAirport").alias("dest"), date.alias("date"), F.col("received_at").alias("at"),
+    )
+    landed = itins.where(is_valid_fare("totalFare")).groupBy(
+        F.col("startingAirport").alias("start"), F.col("destinationAirport").alias("dest"), F.col("flightDate").alias("date"), F.col("ingested_at").alias("at")
+    )
+    landed = landed.agg(F.min("totalFare").alias("seen_fare")).withColumn("seen_at", F.col("at"))
+    found = latest_before(tickets, landed, ["start", "dest", "date"], "at", ["seen_fare", "seen_at"])
+    return found.select("request_id", "pos", "offerId", "asked_fare", "seen_fare", "seen_at")
+
+
 # A second ticket departs at least and at most so long after the first arrives.
 TRANSFER_SECONDS = (2 * 3600, 6 * 3600)
 

@@ -147,6 +147,24 @@ def approx_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.heavy_hitter_airports(inputs.itineraries(spark, data_dir), 20)
 
 
+FARE_WHEN_ASKED_SQL = """
+WITH tickets AS (
+    SELECT request_id, received_at, unnest(t) AS t, unnest(range(len(t))) AS pos
+    FROM (SELECT request_id, any_value(received_at) AS received_at, any_value(candidate_tickets) AS t FROM ranking_requests GROUP BY request_id)
+),
+asked AS (
+    SELECT request_id, pos, t.offerId, t.totalFare AS asked_fare, t.startAirport AS start, t.destAirport AS dest, received_at,
+        CASE WHEN regexp_full_match(t.departureDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(t.departureDate AS DATE) END AS date
+    FROM tickets
+),
+landed AS (
+    SELECT startingAirport AS start, destinationAirport AS dest, flightDate AS date, ingested_at, min(totalFare) AS fare
+    FROM itineraries WHERE totalFare IS NOT NULL AND NOT isnan(totalFare) GROUP BY ALL
+)
+SELECT request_id, pos, offerId, asked_fare, fare AS seen_fare, ingested_at AS seen_at
+FROM asked a ASOF LEFT JOIN landed l ON a.start = l.start AND a.dest = l.dest AND a.date = l.date AND a.received_at >= l.ingested_at
+"""
+
 SELF_TRANSFER_FARES_SQL = """
 WITH t AS (
     SELECT startingAirport AS a, destinationAirport AS b, flightDate AS d, totalFare AS fare,
@@ -226,3 +244,7 @@ def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = checkpoint(forecast.forecast(spark, path, daily.where(later)))
     append_table(forecast.forecast_errors(spark, path, forecasts), table_path(warehouse_root(spark), "fare_forecast_errors"))
     return forecasts
+
+
+def fare_when_asked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fares.fares_when_asked(inputs.ranking_requests(spark, data_dir), inputs.itineraries(spark, data_dir))
