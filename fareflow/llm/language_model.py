@@ -311,12 +311,16 @@ def surprise(model: LanguageModel, vocabulary: Vocabulary, texts: list[str | Non
             group = words.keys.view(np.uint64) * (2 * of.astype(np.uint64) + np.uint64(1)) + of.astype(np.uint64)
             _, first, member, times = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
             of, word, spelled = of[first], words.keys[first], np.bincount(member, spelled) / times
+            # Rounded here, so that frequent words cost the same as if they were written with the rare ones.
+            spelled = spelled.astype(np.float32).astype(np.float64)
             at, frequent = _find(vocabulary.keys, word)
             found = vocabulary.log_chance(np.maximum(vocabulary.counts[at] - times, 0)[frequent], spelled[frequent])
             of_words -= np.bincount(of[frequent], found * times[frequent], len(texts))
             for column, values in zip(rare, (of, word, times, spelled), strict=True):
                 column.append(values[~frequent])
-    of, *columns = map(np.concatenate, rare)
+    of, words, times, spelled = map(np.concatenate, rare)
+    # Small types: these columns are most of what is written for a text.
+    columns = words, times.astype(np.int32), spelled.astype(np.float32)
     order = np.argsort(of, kind="stable")
     ends = np.cumsum(np.bincount(of, minlength=len(texts)))[:-1]
     return Surprise(number, used, of_symbols, of_words, *(np.split(column[order], ends) for column in columns), list(passages))

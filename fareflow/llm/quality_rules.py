@@ -41,7 +41,7 @@ UNSURE_AT = 5
 # Texts of so many characters have about twice the spread of long ones.
 EVEN_AT = 200
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-SURPRISE = "symbols double, words double, of_symbols double, of_words double, rare array<long>, times array<long>, spelled array<double>, passages array<long>"
+SURPRISE = "symbols double, words double, of_symbols double, of_words double, rare array<long>, times array<int>, spelled array<float>, passages array<long>"
 PERPLEXITIES = ["log_perplexity", "word_log_perplexity"]
 # Quartile distances count as so much at least; languages of varied texts have about twice as much.
 LEAST_DISTANCE = {"log_perplexity": 0.015, "word_log_perplexity": 0.2}
