@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from fareflow.config import checkpoint_root
+from fareflow.config import checkpoint_root, run_folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -21,3 +21,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table to the session's shared checkpoint folder and continue from it.
+
+    Like a checkpoint, but packed by column, which takes much less room for many small numbers.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
