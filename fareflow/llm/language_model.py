@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.operators.lineage import checkpoint
+from fareflow.operators.lineage import written
 
 ORDER = 4
 BITS = 6
@@ -239,7 +239,7 @@ def fit_language_model(texts: DataFrame, frequent: int = FREQUENT) -> Fitted | N
 
     Collected are at most one row for each n-gram, ``frequent`` words, and one row of sums.
     """
-    counts = checkpoint(count_ngrams(texts))
+    counts = written(count_ngrams(texts), "ngram-counts")
     ngrams = counts.where("key >= 0").toPandas()
     model = kneser_ney(ngrams["key"].to_numpy(np.uint32), ngrams["n"].to_numpy())
     if model is None:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.language_model import FREQUENT, Fitted, fit_language_model, surprise
 from fareflow.operators.joins import checked_broadcast
-from fareflow.operators.lineage import checkpoint
+from fareflow.operators.lineage import checkpoint, written
 
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\x0c\r"
@@ -96,7 +96,7 @@ def measured(docs: DataFrame, fitted: Fitted | None, text_col: str) -> DataFrame
         rows = pd.DataFrame([base_counts(t) for t in texts], columns=Counts._fields)
         return rows.assign(**surprise(model, vocabulary, texts.tolist())._asdict())
 
-    rows = checkpoint(docs.select(*others, measure(F.col(text_col)).alias("_m"), F.monotonically_increasing_id().alias("_row")))
+    rows = written(docs.select(*others, measure(F.col(text_col)).alias("_m"), F.monotonically_increasing_id().alias("_row")), "measured-texts")
     asked = rows.select(F.col("_row").alias("_of"), F.explode(F.arrays_zip("_m.rare", "_m.times", "_m.spelled")).alias("_w"))
     met = asked.join(rare_words, F.col("_w.rare") == F.col("key"))
     chance = vocabulary.log_chance_column(F.greatest(F.col("n") - F.col("_w.times"), F.lit(0)), F.col("_w.spelled"))
