@@ -88,9 +88,19 @@ def category_order(prefix: list[str] | None = None) -> list[Column]:
     ]
 
 
-def fit_vocabulary(user_rows: DataFrame, ticket_rows: DataFrame) -> DataFrame:
+def most_frequent(cats: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most frequent categories of every field, ties by value."""
+    counted = cats.groupBy(cats.columns).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("tower", "field").orderBy(F.desc("_n"), F.col("is_none"), F.col("num").asc_nulls_last(), F.col("value"))
+    return counted.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= count).drop("_n", "_r")
+
+
+def fit_vocabulary(user_rows: DataFrame, ticket_rows: DataFrame, max_categories: int | None = None) -> DataFrame:
     """The vocabulary of both towers over the given rows: (tower, field, value, idx).
 
+    With ``max_categories`` each field keeps only so many categories, the most frequent ones; the
+    others get no slot, like unseen ones.
+
     Distinct categories are numbered in vocabulary order without a global window (range
     partitions and per-partition offsets), then shifted so each tower starts at 0.
     """
@@ -98,8 +108,8 @@ def fit_vocabulary(user_rows: DataFrame, ticket_rows: DataFrame) -> DataFrame:
         categories(user_rows, "user")
         .unionByName(categories(ticket_rows, "ticket"))
         .select("tower", "field", "field_pos", "value", "num", "is_none")
-        .distinct()
     )
+    cats = cats.distinct() if max_categories is None else most_frequent(cats, max_categories)
     numbered = number_rows(cats, category_order(), "row_id")
     starts = numbered.groupBy("tower").agg(F.min("row_id").alias("start"))
     # Two rows, one per tower.
@@ -108,13 +118,26 @@ def fit_vocabulary(user_rows: DataFrame, ticket_rows: DataFrame) -> DataFrame:
     )
 
 
-def training_vocabulary(prefs: DataFrame, records: DataFrame) -> DataFrame:
+def training_vocabulary(prefs: DataFrame, records: DataFrame, max_categories: int | None = None) -> DataFrame:
     """The vocabulary over all training pairs, fitted on the two sides of the pairing:
     preference rows that pair with some flight, and flights that pair with some preference
     row. The categories are those of the pairs without materialising the pairs."""
     users = prefs.join(records.select("user_id").distinct(), "user_id", "left_semi")
     tickets = records.join(prefs.select("user_id").distinct(), "user_id", "left_semi")
-    return fit_vocabulary(users, tickets)
+    return fit_vocabulary(users, tickets, max_categories)
+
+
+def one_hot_encode(df: DataFrame, tower: str, vocab: DataFrame, out: str, width: int | None = None) -> DataFrame:
+    """Add the dense form of :func:`encode`: 1 for each active slot, else 0, with zeros up to ``width``.
+
+    The width is that of the tower's vocabulary unless given; one too small for it is an error.
+    """
+    size = vocab.where(F.col("tower") == tower).count()
+    width = size if width is None else width
+    if size > width:
+        raise ValueError(f"The {tower} vocabulary has {size} categories, which don't fit a width of {width}")
+    slots = F.filter(F.sequence(F.lit(0), F.lit(width)), lambda slot: slot < width)
+    return encode(df, tower, vocab, out).withColumn(out, F.transform(slots, lambda slot: F.array_contains(out, slot).cast("int")))
 
 
 def field_sizes(table: DataFrame) -> dict[tuple[str, str], int]:

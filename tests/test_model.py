@@ -5,6 +5,7 @@ import hashlib
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fareflow.constants import BUSINESS_PREFERENCES, OTHER_PREFERENCES
@@ -46,6 +47,29 @@ def test_vocabulary_orders_numbers_numerically(spark):
     assert sorted(r["idx"] for r in ticket) == list(range(len(ticket)))
 
 
+def test_vocabulary_keeps_the_most_frequent_categories(spark):
+    users, tickets = _prefs(spark), _history(spark)
+    values = lambda most, field: [r["value"] for r in features.training_vocabulary(users, tickets, most).where(F.col("field") == field).orderBy("idx").collect()]
+    assert values(1, "total_fare") == ["100.0"]
+    assert values(2, "total_fare") == ["9.5", "100.0"]
+    # Each persona has one row that pairs with a flight, so the lesser text wins.
+    assert values(1, "price_sensitivity") == [min(values(2, "price_sensitivity"), key=str.encode)]
+    one = features.training_vocabulary(users, tickets, 1)
+    assert sorted(r["idx"] for r in one.where("tower = 'ticket'").collect()) == list(range(10))
+
+
+def test_dense_encoding_is_padded_to_its_width(spark):
+    prefs = _prefs(spark)
+    vocab = features.training_vocabulary(prefs, _history(spark))
+    slots = {r["user_id"]: r["s"] for r in features.encode(prefs, "user", vocab, "s").collect()}
+    for width in (None, 17, 20):
+        for r in features.one_hot_encode(prefs, "user", vocab, "x", width).collect():
+            assert r["x"] == [int(n in slots[r["user_id"]]) for n in range(width or 17)]
+    with pytest.raises(ValueError, match="17 categories"):
+        features.one_hot_encode(prefs, "user", vocab, "x", 16)
+    assert features.one_hot_encode(prefs, "user", vocab.where("false"), "x").first()["x"] == []
+
+
 def test_unseen_categories_get_no_slot(spark):
     vocab = features.training_vocabulary(_prefs(spark), _history(spark))
     flown = dict(departureDate="2025-01-01", startAirport="ATL", destAirport="BOS", travelDuration="PT2H29M",
