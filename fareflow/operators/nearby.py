@@ -33,28 +33,49 @@ def distance_km(latitude: Column, longitude: Column, other_latitude: Column, oth
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
 
-def nearest_airports(places: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` nearest other airports of every airport: airport_code, rank, nearby_code and distance_km.
+def _points(places: DataFrame) -> DataFrame:
+    """Places with x, y and z on a globe of radius 1."""
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    return checkpoint(places.withColumns({"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}))
+
+
+def _neighbours(asking: DataFrame, points: DataFrame, width: float) -> DataFrame:
+    """airport_code, nearby_code and distance_km of other airports in the same cell or one next to it.
 
     Places lie in cubic cells around the centre of the earth, so the date line and the poles are like any
-    other place. An airport looks into its own cell and those around it, which hold everything within one
-    cell's width. If that is too little, it looks again in cells twice as wide.
+    other place. All airports within one cell's width are found, and some beyond it.
     """
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    points = checkpoint(places.withColumns({"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}))
-    near = points.select(*[F.col(c).alias(f"_{c}") for c in points.columns])
     around = F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip("xyz", step)]) for step in product((-1, 0, 1), repeat=3)])
+    near = points.select(*[F.col(c).alias(f"_{c}") for c in points.columns])
+    cell = lambda axis: F.floor(F.col(axis) / width)
+    looks = asking.withColumn("_step", F.explode(around)).withColumns({f"_c{a}": cell(a) + F.col(f"_step.{a}") for a in "xyz"})
+    held = near.withColumns({f"_c{a}": cell(f"_{a}") for a in "xyz"})
+    pairs = looks.join(held, ["_cx", "_cy", "_cz"]).where(F.col("airport_code") != F.col("_airport_code"))
+    return pairs.select(
+        "airport_code", F.col("_airport_code").alias("nearby_code"),
+        distance_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude")).alias("distance_km"),
+    )
+
+
+def airports_within(places: DataFrame, km: float) -> DataFrame:
+    """airport_code, nearby_code and distance_km of all airports at most ``km`` apart, each pair both ways."""
+    points = _points(places)
+    # A straight line is shorter than the way over the ground; a metre is added for rounding.
+    pairs = _neighbours(points, points, (km + 0.001) / EARTH_KM)
+    return checkpoint(pairs.where(F.col("distance_km") <= km))
+
+
+def nearest_airports(places: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` nearest other airports of every airport: airport_code, rank, nearby_code and distance_km.
+
+    An airport looks into its own cell and those around it, which hold everything within one cell's width.
+    If that is too little, it looks again in cells twice as wide.
+    """
+    points = _points(places)
     order = Window.partitionBy("airport_code").orderBy(F.round("distance_km", 3), "nearby_code")
     asking, width, found = points, FIRST_CELL, None
     while True:
-        cell = lambda axis, width=width: F.floor(F.col(axis) / width)
-        looks = asking.withColumn("_step", F.explode(around)).withColumns({f"_c{a}": cell(a) + F.col(f"_step.{a}") for a in "xyz"})
-        held = near.withColumns({f"_c{a}": cell(f"_{a}") for a in "xyz"})
-        pairs = looks.join(held, ["_cx", "_cy", "_cz"]).where(F.col("airport_code") != F.col("_airport_code"))
-        pairs = pairs.select(
-            "airport_code", F.col("_airport_code").alias("nearby_code"),
-            distance_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude")).alias("distance_km"),
-        )
+        pairs = _neighbours(asking, points, width)
         last = width >= 2
         if not last:
             # A straight line of the cell's width is shorter than the way over the ground; a metre is left for rounding.
