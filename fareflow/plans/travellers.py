@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.config import table_path, warehouse_root
-from fareflow.operators import travellers
+from fareflow.operators import tastes, travellers
+from fareflow.operators.lineage import checkpoint
 from fareflow.plans import inputs
 from fareflow.sources.files import append_table, read_table
 from fareflow.schemas import USER_FLIGHT_RECORDS, USER_PREFERENCE, _struct, L, I, S
 from pyspark.sql import types as T
 
+# Suggestions are tested on the routes used from this day on.
+TASTES_TESTED_FROM = "2025-09-01"
+
 GENERATED_USERS = _struct(
     ("user_id", L), ("name", S), ("age", I), ("gender", S), ("email", S), ("user_type", S), ("user_name", S)
 )
@@ -112,3 +116,15 @@ def generate_last_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preferences_for_user(spark: SparkSession, data_dir: str, requested: str = "1") -> DataFrame:
     return travellers.preferences_for_user(inputs.user_preference(spark, data_dir), requested)
+
+
+def route_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes that each traveller is likely to fly next, learned from what all travellers flew and booked.
+
+    The share of later routes that such suggestions hold, beside that of the most popular routes, is
+    appended to ``route_taste_quality``.
+    """
+    flights, requests = inputs.user_flight_records(spark, data_dir), inputs.ranking_requests(spark, data_dir)
+    uses = checkpoint(tastes.route_uses(flights, requests, inputs.ticket_outcomes(spark, data_dir)))
+    append_table(tastes.suggestion_quality(uses, TASTES_TESTED_FROM), table_path(warehouse_root(spark), "route_taste_quality"))
+    return tastes.suggest_routes(uses).unionByName(tastes.suggest_to_newcomers(inputs.user_info(spark, data_dir), uses))
