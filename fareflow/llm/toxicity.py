@@ -5,7 +5,8 @@ small vector. A text is the mean of the vectors of all its n-grams; a linear sof
 mean into two class probabilities. Vectors and softmax are trained together in numpy. A misspelling
 that was never seen shares most n-grams, and so most of the evidence, with the words it imitates.
 
-Training takes a bounded sample of the labelled rows, whole texts of either class. Each language gets
+Training takes a bounded sample of the labelled rows, whole texts of either class. Tasks read them; only the
+shares of n-grams that tell the classes apart reach the driver. Each language gets
 its share of a class or an equal part, whichever is more, so that rare ones are learnt too. As the softmax is
 linear, scoring needs one number per bucket, the product of its vector with the difference of the
 class weights, and reads every n-gram of every text.
@@ -91,42 +92,54 @@ class Model(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(total / number + self.bias, -50, 50))))
 
 
-def telling(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
-    """The buckets whose root mean shares differ between the classes by many standard errors."""
-    number = np.bincount(labels, minlength=2)
-    sums, squares = np.zeros((2, 2, 1 << BUCKET_BITS))
-    for (found, share), label in zip(rows, labels, strict=True):
-        sums[label, found] += np.sqrt(share)
-        squares[label, found] += share
-    means = sums / number[:, None]
-    error = np.sqrt(((squares / number[:, None] - means**2) / number[:, None]).sum(0) + 1e-12)
-    return np.flatnonzero(np.abs(means[1] - means[0]) > STANDARD_ERRORS * error)
+def shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a whole text, and the share of its n-grams that each holds."""
+    parts = [np.unique(ngrams(block), return_counts=True) for block in blocks(text)]
+    found, at = np.unique(np.concatenate([f for f, _ in parts]), return_inverse=True)
+    count = np.bincount(at, np.concatenate([n for _, n in parts]), len(found))
+    return found, (count / (count.sum() + PRIOR)).astype(np.float32)
 
 
-def train(texts: list[str], labels: np.ndarray) -> Model | None:
-    """Train vectors and softmax together by gradient descent (Adam); other buckets stay at zero."""
-    if len(set(labels.tolist())) < 2:
-        return None
+def telling(sample: DataFrame, number: list[int]) -> np.ndarray:
+    """The buckets whose root mean shares differ between the classes by many standard errors.
+
+    ``number`` has the rows of each class. Tasks add up what their texts (text, label) hold.
+    """
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        roots, wholes = np.zeros((2, 2, 1 << BUCKET_BITS))
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                found, share = shares(text)
+                roots[label, found] += np.sqrt(share)
+                wholes[label, found] += share
+        met = np.flatnonzero(wholes.any(0))
+        yield pd.DataFrame({"bucket": met, "root0": roots[0, met], "root1": roots[1, met], "whole0": wholes[0, met], "whole1": wholes[1, met]})
+
+    sums = sample.select("text", "label").mapInPandas(add_up, "bucket int, root0 double, root1 double, whole0 double, whole1 double")
+    sums = sums.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in sums.columns[1:]])
+    means = [F.col(f"root{k}") / number[k] for k in (0, 1)]
+    spread = [(F.col(f"whole{k}") / number[k] - means[k] ** 2) / number[k] for k in (0, 1)]
+    differ = F.abs(means[1] - means[0]) > STANDARD_ERRORS * F.sqrt(spread[0] + spread[1] + 1e-12)
+    return np.sort(sums.where(differ).select("bucket").toPandas()["bucket"].to_numpy(np.int64))
+
+
+def train(held: list[np.ndarray], held_shares: list[np.ndarray], labels: np.ndarray, kept: np.ndarray) -> Model:
+    """Train vectors and softmax together by gradient descent (Adam); buckets that aren't ``kept`` stay at zero.
+
+    Each text is given by the places in ``kept`` of the buckets that it holds, and their shares.
+    """
     rng = np.random.default_rng(SEED)
-    rows = []
-    for text in texts:
-        found, count = np.unique(np.concatenate([ngrams(b) for b in blocks(text)]), return_counts=True)
-        rows.append((found, (count / (count.sum() + PRIOR)).astype(np.float32)))
-    kept = telling(rows, labels)
-    place = np.full(1 << BUCKET_BITS, -1)
-    place[kept] = np.arange(len(kept))
-    held = [place[found] for found, _ in rows]
-    of = np.repeat(np.arange(len(rows)), [(h >= 0).sum() for h in held])
-    found = np.concatenate(held)
-    share = np.concatenate([s for _, s in rows])[found >= 0] * SCALE
-    found = found[found >= 0]
+    rows = len(labels)
+    of = np.repeat(np.arange(rows), [len(h) for h in held])
+    found, share = np.concatenate(held).astype(np.int64), np.concatenate(held_shares) * np.float32(SCALE)
     weight = (len(labels) / (2 * np.bincount(labels, minlength=2)))[labels][:, None] / len(labels)
     wanted = np.eye(2)[labels]
     values = [rng.normal(0, 0.1, (len(kept), WIDTH)), rng.normal(0, 0.5, (WIDTH, 2)), np.zeros(2)]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, STEPS + 1):
         vectors, softmax, bias = values
-        mean = np.stack([np.bincount(of, share * vectors[found, k], len(rows)) for k in range(WIDTH)], 1)
+        mean = np.stack([np.bincount(of, share * vectors[found, k], rows) for k in range(WIDTH)], 1)
         odds = mean @ softmax + bias
         chance = np.exp(odds - odds.max(1, keepdims=True))
         error = (chance / chance.sum(1, keepdims=True) - wanted) * weight
@@ -162,9 +175,22 @@ def fit_toxicity(
     drawn = F.pmod(F.xxhash64(F.lit(SEED), id_col), F.lit(1 << 20)) < F.col("_chance") * (1 << 20)
     # Checkpointed, so that its size is known: it is bounded, and the texts stay where they are.
     chosen = checkpoint(marked.join(F.broadcast(chances), same).where(drawn).select(id_col, "label").distinct())
-    sample = docs.select(id_col, F.col(text_col).alias("text")).join(checked_broadcast(chosen), id_col)
-    rows = sample.select("text", "label", id_col).toPandas().sort_values(id_col, kind="stable")
-    return train(rows["text"].tolist(), rows["label"].to_numpy(np.int64))
+    sample = checkpoint(docs.select(id_col, F.col(text_col).alias("text")).join(checked_broadcast(chosen), id_col))
+    number = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(number) < 2:
+        return None
+    kept = telling(sample, [number[0], number[1]])
+
+    @F.pandas_udf("held array<int>, shares array<float>")
+    def of_kept(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for found, share in map(shares, texts):
+            known = np.isin(found, kept)
+            rows.append((np.searchsorted(kept, found[known]), share[known]))
+        return pd.DataFrame(rows, columns=["held", "shares"])
+
+    rows = sample.select(id_col, "label", of_kept("text").alias("_t")).select(id_col, "label", "_t.*").toPandas().sort_values(id_col, kind="stable")
+    return train(rows["held"].tolist(), rows["shares"].tolist(), rows["label"].to_numpy(np.int64), kept)
 
 
 def toxicity_score(text: Column, model: Model | None) -> Column:

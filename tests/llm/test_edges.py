@@ -270,7 +270,7 @@ def test_quality_and_toxicity_scores(spark, docs):
             assert 0 <= r["x"] <= 1 and 0 <= r["y"] <= 1
 
 
-def test_misspelt_words_share_subwords():
+def test_misspelt_words_share_subwords(spark):
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("aeiounrstl"), 6))
     texts, marks = [], []
@@ -280,7 +280,8 @@ def test_misspelt_words_share_subwords():
             words[5::9] = ["blorgface"] * len(words[5::9])  # an invented insult
         texts.append(" ".join(words))
         marks.append(int(i % 4 == 0))
-    model = toxicity.train(texts, np.array(marks))
+    labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(make(spark, [(n, t, "en") for n, t in enumerate(texts)]), labels)
     calm = [word() for _ in range(40)]
     rude = list(calm)
     rude[3::7] = ["blorgfaze"] * len(rude[3::7])
