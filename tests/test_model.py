@@ -309,3 +309,18 @@ def test_gradients_do_not_depend_on_broadcasting(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert a.keys() == b.keys()
     assert all(np.allclose(a[k], b[k], atol=1e-12) for k in a)
+
+
+def test_full_batch_training_is_plain_adam(spark):
+    base = dict(starting_airport="ATL", destination_airport="BOS", travel_duration="PT2H", is_non_stop=True, segments_aircraft_description="A", segments_distance=9)
+    flights = [dict(base, user_id=1 + n % 2, flight_date=dt.date(2025, 1, 1 + n % 3), total_fare=100.0 + n, segments_departure_time_epoch=n, segments_arrival_time_epoch=n + 5) for n in range(7)]
+    prefs, history = _prefs(spark), R.flights(spark, flights)
+    vocab = features.training_vocabulary(prefs, history)
+    pairs = checkpoint(features.encode_training_pairs(prefs, history, vocab).withColumn("pair_id", F.monotonically_increasing_id()))
+    schedule = [dict(r.asDict(), epoch=e, batch_id=0) for r in pairs.collect() for e in range(3)]
+    start = training.init_state(vocab, hidden=8).collect()
+    want = _sequential_adam(start, schedule, epochs=3, lr=0.01)
+    weights, losses = training.train_full_batch(pairs, vocab, hidden=8, lr=0.01, epochs=3)
+    got = {(r["tower"], r["idx"]): np.array(r["weights"]) for r in weights.collect()}
+    assert got.keys() == want.keys() and all(np.allclose(got[k], want[k], atol=1e-12) for k in want)
+    assert abs(losses[0] - _loss(start, pairs.collect())) < 1e-12
