@@ -311,6 +311,17 @@ def test_gradients_do_not_depend_on_broadcasting(spark):
     assert all(np.allclose(a[k], b[k], atol=1e-12) for k in a)
 
 
+def test_categories_of_one_pair_train_as_one_row(spark):
+    pairs, vocab = _encoded(spark)
+    start = training.init_state(vocab, hidden=8)
+    merged, state, _ = training.merge_lone_slots(pairs, start.select("tower", "idx", "w"))
+    uses = [i for p in pairs.collect() for i in p["ticket_slots"]]
+    lone = {p["pair_id"]: [i for i in p["ticket_slots"] if uses.count(i) == 1] for p in pairs.collect()}
+    assert state.count() == vocab.count() + 2 - sum(len(x) - 1 for x in lone.values() if x)
+    assert {p["pair_id"]: p["ticket_slots"] for p in merged.collect()} == {
+        p["pair_id"]: [i for i in p["ticket_slots"] if i not in lone[p["pair_id"]][1:]] for p in pairs.collect()}
+
+
 def test_full_batch_training_is_plain_adam(spark):
     base = dict(starting_airport="ATL", destination_airport="BOS", travel_duration="PT2H", is_non_stop=True, segments_aircraft_description="A", segments_distance=9)
     flights = [dict(base, user_id=1 + n % 2, flight_date=dt.date(2025, 1, 1 + n % 3), total_fare=100.0 + n, segments_departure_time_epoch=n, segments_arrival_time_epoch=n + 5) for n in range(7)]
