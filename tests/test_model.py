@@ -154,6 +154,14 @@ def test_request_vocabulary_ignores_who_asked(spark):
     assert [r["idx"] for r in user] == list(range(9))
 
 
+def test_request_vocabulary_keeps_no_table_of_distinct_categories(spark):
+    vocab = features.request_vocabulary(features.candidate_tickets(_requests(spark)), _prefs(spark))
+    fares = vocab.where("request_id = 1 AND field = 'total_fare'").orderBy("idx").collect()
+    assert [r["value"] for r in fares] == ["9.5", "100.0"] and fares[1]["idx"] == fares[0]["idx"] + 1
+    plan = vocab._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "value#" in line]
+
+
 def test_model_store_round_trip(spark):
     prefs, history = _prefs(spark), _history(spark)
     vocab = features.training_vocabulary(prefs, history)
