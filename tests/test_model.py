@@ -330,6 +330,16 @@ def test_categories_of_one_pair_train_as_one_row(spark):
         p["pair_id"]: [i for i in p["ticket_slots"] if i not in lone[p["pair_id"]][1:]] for p in pairs.collect()}
 
 
+def test_rows_of_one_pair_travel_with_it(spark):
+    pairs, vocab = _encoded(spark)
+    merged, state, _ = training.merge_lone_slots(pairs, training.init_state(vocab, hidden=8).select("tower", "idx", "w"))
+    carried, shared = training._with_own_rows(merged, state)
+    own = {r["own"]: r["state"] for r in carried.collect() if r["own"] is not None}
+    rest = {(r["tower"], r["idx"]) for r in shared.collect()}
+    assert own and all(len(x) == 3 * 8 * 8 for x in own.values())
+    assert not rest & {("ticket", i) for i in own} and len(rest) + len(own) == state.count()
+
+
 def test_full_batch_training_is_plain_adam(spark):
     base = dict(starting_airport="ATL", destination_airport="BOS", travel_duration="PT2H", is_non_stop=True, segments_aircraft_description="A", segments_distance=9)
     flights = [dict(base, user_id=1 + n % 2, flight_date=dt.date(2025, 1, 1 + n % 3), total_fare=100.0 + n, segments_departure_time_epoch=n, segments_arrival_time_epoch=n + 5) for n in range(7)]
