@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.constants import BUSINESS_PREFERENCES, OTHER_PREFERENCES
-from fareflow.operators import features, model, ranking, training
+from fareflow.operators import features, full_batch, model, ranking, training
 from fareflow.operators.lineage import checkpoint
 from tests import rows as R
 
@@ -353,3 +353,25 @@ def test_full_batch_training_is_plain_adam(spark):
     got = {(r["tower"], r["idx"]): np.array(r["weights"]) for r in weights.collect()}
     assert got.keys() == want.keys() and all(np.allclose(got[k], want[k], atol=1e-12) for k in want)
     assert abs(losses[0] - _loss(start, pairs.collect())) < 1e-12
+
+
+def test_full_batch_over_many_blocks_keeps_pairs_in_place(spark, monkeypatch):
+    prefs = R.preferences(spark, [(u, *(BUSINESS_PREFERENCES if u % 2 else OTHER_PREFERENCES)) for u in range(6)])
+    base = _history(spark).first().asDict()
+    history = R.flights(spark, [dict(base, user_id=n % 6, total_fare=float(n), segments_distance=n // 3) for n in range(24)])
+    vocab = checkpoint(features.training_vocabulary(prefs, history))
+    pairs = checkpoint(features.encode_training_pairs(prefs, history, vocab).withColumn("pair_id", F.monotonically_increasing_id()))
+    trained = []
+    for size in (5, 4096):
+        monkeypatch.setattr(training, "BLOCK_PAIRS", size)
+        weights, losses = training.train_full_batch(pairs, vocab, hidden=8, lr=0.01, epochs=11)
+        trained.append(({(r["tower"], r["idx"]): r["weights"] for r in weights.collect()}, losses))
+    (many, losses), (one, same) = trained
+    assert losses == pytest.approx(same, abs=1e-12) and losses[-1] < losses[0]
+    assert many.keys() == one.keys() and len(one) == vocab.count() + 2
+    assert all(np.allclose(many[k], one[k], atol=1e-9) for k in one)
+    # Only the messages about shared rows are dealt out anew: the blocks' own partitions stay.
+    kept = spark.sparkContext.parallelize([(n, {"got": 0}) for n in range(4)]).partitionBy(4)
+    met = full_batch._met(kept, kept.map(lambda item: (item[0], (1,))), 4, lambda value, messages: {"got": len(messages)})
+    assert met.partitioner == kept.partitioner and [v["got"] for _, v in met.collect()] == [1] * 4
+    assert met._jrdd.rdd().toDebugString().count("ShuffledRDD") == 3
