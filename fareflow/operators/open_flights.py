@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.constants import COSINE_EPS
@@ -20,7 +20,7 @@ from fareflow.functions.values import is_valid_fare, nan_to_null, text_boolean
 from fareflow.operators.features import KEY_SEPARATOR, encode, least_preferences
 from fareflow.operators.joins import checked_broadcast
 from fareflow.operators.lineage import checkpoint
-from fareflow.operators.model import Model, norm
+from fareflow.operators.model import Model
 from fareflow.schemas import PREFERENCE_FIELDS, TICKET_FIELD_NAMES
 
 BLOCK_ROWS = 2048
@@ -51,25 +51,24 @@ def open_tickets(itins: DataFrame, since: str) -> DataFrame:
     return rows.select("legId", *[F.col(f"t.{name}").alias(name) for name in TICKET_FIELD_NAMES])
 
 
-def _blocks(rows: DataFrame, key: str, vector: Column, name: str) -> DataFrame:
+def _blocks(rows: DataFrame, key: str, vector: str, name: str) -> DataFrame:
     """Rows (key, vector) gathered into lists of about ``BLOCK_ROWS`` each."""
     count = max(1, -(-rows.count() // BLOCK_ROWS))
-    item = F.struct(F.col(key).alias("key"), vector.alias("vector"))
+    item = F.struct(F.col(key).alias("key"), F.col(vector).alias("vector"))
     return rows.groupBy(F.pmod(F.xxhash64(key), F.lit(count)).alias("block")).agg(F.collect_list(item).alias(name)).select(name)
 
 
-def _unit(vector: str) -> Column:
-    length = F.greatest(norm(F.col(vector)), F.lit(COSINE_EPS))
-    return F.transform(F.col(vector), lambda x: x / length)
-
-
 def _best_of_blocks(top: int):
+    def unit(rows) -> np.ndarray:
+        vectors = np.stack([r["vector"] for r in rows])
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), COSINE_EPS)
+
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for profiles, tickets in zip(batch["profiles"], batch["tickets"], strict=True):
                 tickets = sorted(tickets, key=lambda t: t["key"])
                 legs = np.array([t["key"] for t in tickets], dtype=object)
-                scores = np.stack([p["vector"] for p in profiles]) @ np.stack([t["vector"] for t in tickets]).T
+                scores = unit(profiles) @ unit(tickets).T
                 # A stable sort keeps ties in order of the itinerary id.
                 first = np.argsort(-np.round(scores, 6), axis=1, kind="stable")[:, :top]
                 yield pd.DataFrame({
@@ -96,7 +95,7 @@ def recommend_open_tickets(tickets: DataFrame, prefs: DataFrame, model: Model, t
     profiles = checkpoint(model.project(users.dropDuplicates(["profile"]), "user", "u").select("profile", "u"))
 
     # Each row is a block, not a ticket or a traveller.
-    pairs = _blocks(scored, "legId", _unit("v"), "tickets").crossJoin(_blocks(profiles, "profile", _unit("u"), "profiles"))
+    pairs = _blocks(scored, "legId", "v", "tickets").crossJoin(_blocks(profiles, "profile", "u", "profiles"))
     best = pairs.mapInPandas(_best_of_blocks(top), "profile string, legId string, score double")
     order = Window.partitionBy("profile").orderBy(F.round("score", 6).desc(), "legId")
     ranked = checkpoint(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))

@@ -375,3 +375,22 @@ def test_full_batch_over_many_blocks_keeps_pairs_in_place(spark, monkeypatch):
     met = full_batch._met(kept, kept.map(lambda item: (item[0], (1,))), 4, lambda value, messages: {"got": len(messages)})
     assert met.partitioner == kept.partitioner and [v["got"] for _, v in met.collect()] == [1] * 4
     assert met._jrdd.rdd().toDebugString().count("ShuffledRDD") == 3
+
+
+def test_rows_that_lack_a_value_are_looked_up_in_many_tasks(spark):
+    base = dict(_history(spark).first().asDict(), segments_departure_time_epoch=None)
+    history = R.flights(spark, [dict(base, user_id=1, total_fare=float(n)) for n in range(40)])
+    vocab = checkpoint(features.training_vocabulary(_prefs(spark), history))
+    field = "segments_departure_time_epoch"
+    want = vocab.where(F.col("field") == field).first()["idx"]
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        found, (slot,) = features.lookup_fields(history, "ticket", vocab, "idx", "s", max_rows=0, only=[field])
+        rows = found.select(slot, F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r[slot] for r in rows] == [want] * 40 and len({r["task"] for r in rows}) > 4
