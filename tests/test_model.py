@@ -394,3 +394,17 @@ def test_rows_that_lack_a_value_are_looked_up_in_many_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert [r[slot] for r in rows] == [want] * 40 and len({r["task"] for r in rows}) > 4
+
+
+def test_stored_weights_need_no_join_with_their_categories(spark):
+    vocab = checkpoint(features.training_vocabulary(_prefs(spark), _history(spark)))
+    rows = lambda df: sorted((r["tower"], r["field"], r["value"], tuple(r["weights"])) for r in df.collect())
+    want = rows(model.weight_table(vocab, model.formula_weights(vocab)))
+    for n, weights in enumerate((model.formula_categories(vocab), model.formula_weights(vocab))):
+        path = f"{tempfile.mkdtemp()}/model{n}"
+        model.save_model(weights, vocab, path)
+        table = model.load_weight_table(spark, path)
+        assert rows(table) == want and len(want) == vocab.count()
+        assert "Join" not in table._jdf.queryExecution().toString()
+        assert model.load_model(spark, path)[0].count() == vocab.count() + 2
+    assert "Join" not in model.formula_categories(vocab)._jdf.queryExecution().toString()
