@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareflow.constants import LEG_SEPARATOR_RE
 from fareflow.functions.values import double_text, is_blank, is_valid_fare
 from fareflow.operators.asof import latest_before
+from fareflow.operators.lineage import written
 from fareflow.operators.traffic import routes_between_top_airports
 
 ROUTE_DAY = ["startingAirport", "destinationAirport", "flightDate"]
@@ -159,6 +160,15 @@ def fares_when_asked(requests: DataFrame, itins: DataFrame) -> DataFrame:
 
 # A second ticket departs at least and at most so long after the first arrives.
 TRANSFER_SECONDS = (2 * 3600, 6 * 3600)
+# About so many pairs of tickets are compared in one task.
+PAIRS_PER_TASK = 2_000_000
+
+
+def _pairing_tasks(first: DataFrame, second: DataFrame, keys: list[str]) -> int:
+    """How many tasks share the pairs that two tables make in a join on ``keys``, so that none holds too many."""
+    sizes = [t.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(n)) for t, n in ((first, "_a"), (second, "_b"))]
+    pairs = sizes[0].join(sizes[1], keys).agg(F.sum(F.col("_a") * F.col("_b"))).first()[0] or 0
+    return max(int(first.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(pairs // PAIRS_PER_TASK) + 1)
 
 
 def self_transfer_fares(itins: DataFrame) -> DataFrame:
@@ -166,7 +176,8 @@ def self_transfer_fares(itins: DataFrame) -> DataFrame:
 
     Tickets are first reduced to the cheapest per route, day and time. They meet in an equi-join
     on the transfer airport and a time slot as long as the transfer window, so each first ticket
-    looks into two slots only.
+    looks into two slots only. Pairs can grow with the square of an airport's tickets, so their number
+    decides how many tasks share them, and each keeps only the cheapest trip through an airport.
     """
     shortest, longest = TRANSFER_SECONDS
     slot = longest - shortest
@@ -187,10 +198,13 @@ def self_transfer_fares(itins: DataFrame) -> DataFrame:
     first = first.agg(cheapest.alias("first_fare")).withColumn("slot", F.explode(F.array(opens, opens + 1)))
     second = second.agg(cheapest.alias("second_fare")).withColumn("slot", F.floor(F.col("departs") / slot))
     wait = F.col("departs") - F.col("arrives")
-    pairs = first.join(second, ["via_airport", "slot"]).where(wait.between(shortest, longest) & (F.col("start_airport") != F.col("dest_airport")))
-    fare = F.round(F.col("first_fare") + F.col("second_fare"), 2)
-    route = ["start_airport", "dest_airport", "date"]
-    best = pairs.groupBy(*route).agg(F.min(F.struct(fare.alias("fare"), "via_airport")).alias("b"))
+    first, second = written(first, "first-tickets"), written(second, "second-tickets")
+    meet, route = ["via_airport", "slot"], ["start_airport", "dest_airport", "date"]
+    tasks = _pairing_tasks(first, second, meet)
+    pairs = first.repartition(tasks, *meet).join(second.repartition(tasks, *meet), meet)
+    pairs = pairs.where(wait.between(shortest, longest) & (F.col("start_airport") != F.col("dest_airport")))
+    trips = pairs.groupBy(*meet, *route).agg(F.min(F.col("first_fare") + F.col("second_fare")).alias("fare"))
+    best = trips.groupBy(*route).agg(F.min(F.struct(F.round("fare", 2).alias("fare"), "via_airport")).alias("b"))
     through = tickets.groupBy(*route).agg(F.round(cheapest, 2).alias("through_fare"))
     found = best.join(through, route, "left").where(F.col("through_fare").isNull() | (F.col("through_fare") > F.col("b.fare")))
     return found.select(*route, "b.via_airport", "b.fare", "through_fare")

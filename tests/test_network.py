@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from fareflow.operators import connections, cube, hubs, nearby, overlaps
+from fareflow.operators import connections, cube, fares, hubs, nearby, overlaps
 from fareflow.plans import inputs, network
 from tests import rows as R
 from tests.helpers import assert_same, data_dir, duck, norm_value
@@ -57,6 +57,17 @@ def test_connection_fares(spark, name):
     assert_same(found, duck(data_dir(name)), network.CONNECTION_FARES_SQL)
 
 
+def test_pairs_at_a_busy_airport_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fares, "PAIRS_PER_TASK", 20)
+    hours = lambda h: str(h * 3600)
+    into = [R.itinerary(startingAirport=f"A{n}", destinationAirport="HUB", totalFare=50.0 + n, segmentsDepartureTimeEpochSeconds=hours(1), segmentsArrivalTimeEpochSeconds=hours(h)) for n in range(12) for h in (3, 9, 15)]
+    onward = [R.itinerary(startingAirport="HUB", destinationAirport=f"B{n}", totalFare=70.0 - h, segmentsDepartureTimeEpochSeconds=hours(h), segmentsArrivalTimeEpochSeconds=hours(h + 1)) for n in range(12) for h in (6, 12, 18)]
+    found = fares.self_transfer_fares(R.itineraries(spark, into + onward))
+    assert {tuple(r) for r in found.collect()} == {(f"A{a}", f"B{b}", R.DAY, "HUB", 102.0 + a, None) for a in range(12) for b in range(12)}
+    slots = spark.createDataFrame([("HUB", n % 3) for n in range(36)], "via_airport string, slot int")
+    assert fares._pairing_tasks(slots, slots, ["via_airport", "slot"]) == 3 * 12 * 12 // 20 + 1
+
+
 def test_nearest_equal_all_pairs(spark):
     """With airports at the poles, on both sides of the date line and at one place."""
     draw = random.Random(5)
