@@ -286,6 +286,12 @@ def test_minibatch_training_over_several_tasks_keeps_every_row(spark):
     assert len(losses) == 2 and all(np.isfinite(losses))
 
 
+def test_rows_without_a_known_category_carry_no_vector(spark):
+    rows = spark.createDataFrame([(None, None), ([1.0], None), (None, [2.0]), ([1.0], [2.0])], "total array<double>, found array<double>")
+    sums = rows.select(model.add_found(F.col("total"), F.col("found"), F.array(F.lit(0.5)))).collect()
+    assert [r[0] for r in sums] == [None, [1.0], [2.5], [3.0]]
+
+
 def test_shuffled_lookups_score_like_broadcast_ones(spark):
     # A bound of 0 rows forces every per-field lookup into a shuffle join.
     prefs, history = _prefs(spark), _history(spark)
