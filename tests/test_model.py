@@ -292,6 +292,15 @@ def test_rows_without_a_known_category_carry_no_vector(spark):
     assert [r[0] for r in sums] == [None, [1.0], [2.5], [3.0]]
 
 
+def test_lists_are_put_in_order_without_moving_single_tickets(spark):
+    tickets = [R.ticket(offerId=o) for o in "abc"]
+    shown = R.requests(spark, [(1, 7, R.LANDED, tickets), (1, 7, R.LANDED, tickets), (2, 7, R.LANDED, [])])
+    ranked = spark.createDataFrame([(1, 0, 3), (1, 1, 1), (1, 2, 2)], "request_id long, pos int, rank int")
+    lists = ranking.ranked_lists(ranked, shown)
+    assert [(r["request_id"], [t["offerId"] for t in r["tickets"]]) for r in lists.collect()] == [(1, ["b", "c", "a"])]
+    assert "Generate" not in lists._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_shuffled_lookups_score_like_broadcast_ones(spark):
     # A bound of 0 rows forces every per-field lookup into a shuffle join.
     prefs, history = _prefs(spark), _history(spark)
