@@ -301,6 +301,16 @@ def test_lists_are_put_in_order_without_moving_single_tickets(spark):
     assert "Generate" not in lists._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_quality_moves_only_the_offers_of_a_list(spark):
+    shown = R.requests(spark, [(1, 7, R.LANDED, [R.ticket(offerId=o) for o in "aba"]), (2, 7, R.LANDED, [R.ticket()])])
+    ranked = spark.createDataFrame([(1, 0, 3), (1, 1, 2), (1, 2, 1), (2, 0, 1)], "request_id long, pos int, rank int")
+    outcomes = spark.createDataFrame([(1, 1, "a", "book", R.LANDED)], "outcome_id long, request_id long, offer_id string, action string, acted_at timestamp")
+    quality = ranking.ranking_quality(ranked, shown, outcomes)
+    assert [tuple(r) for r in quality.collect()] == [(1, 1, 1.0)]
+    plan = quality._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "candidate_tickets" in line]
+
+
 def test_shuffled_lookups_score_like_broadcast_ones(spark):
     # A bound of 0 rows forces every per-field lookup into a shuffle join.
     prefs, history = _prefs(spark), _history(spark)
